@@ -6,8 +6,11 @@ whole-stage code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 PRICE_TYPE = "decimal(18,4)"
 
@@ -147,16 +150,28 @@ def argmax2(logits: str | Column) -> Column:
     return F.when(z.getItem(1) > z.getItem(0), F.lit(1)).otherwise(F.lit(0))
 
 
+@F.pandas_udf(DoubleType())
+def _logistic_of_difference(a: pd.Series, b: pd.Series) -> pd.Series:
+    return 1.0 / (1.0 + np.exp(a - b))
+
+
 def p_up(logits: str | Column) -> Column:
-    """Softmax probability of class 1: 1 / (1 + exp(z0 - z1))."""
+    """Softmax probability of class 1: 1 / (1 + exp(z0 - z1)).
+
+    Evaluated with NumPy in Arrow batches rather than with Spark's ``exp``:
+    the JVM's ``exp`` differs from the C library's in the last bit for a few
+    per cent of inputs, and probabilities feed tie-aware metrics (AUC counts
+    equal scores as half), so they must equal the values NumPy, pandas or
+    DuckDB give for the same logits.
+    """
     z = col_(logits)
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(z.getItem(0) - z.getItem(1)))
+    return _logistic_of_difference(z.getItem(0), z.getItem(1))
 
 
 def p_no(logits: str | Column) -> Column:
-    """Softmax probability of class 0: 1 / (1 + exp(z1 - z0))."""
+    """Softmax probability of class 0: 1 / (1 + exp(z1 - z0)), as :func:`p_up`."""
     z = col_(logits)
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(z.getItem(1) - z.getItem(0)))
+    return _logistic_of_difference(z.getItem(1), z.getItem(0))
 
 
 def logsumexp2(logits: str | Column) -> Column:

@@ -7,6 +7,12 @@ chunk is a contiguous slice of the global order. Each chunk is scanned on
 its own, chunk totals (one row per key and chunk) are turned into offsets,
 and the offsets are joined back. The result is exact and independent of the
 chunking.
+
+The chunked rows are checkpointed (reliably, to the session's checkpoint
+folder) before they are used twice: range boundaries come from sampling, and
+two separate evaluations of the same plan may sample different boundaries
+and so disagree on chunk ids. A checkpoint fixes one assignment and also
+survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.session import shuffle_partitions
+from tickframe.session import checkpoint_dir, shuffle_partitions
 
 _CHUNK = "_chunk"
 
@@ -25,11 +31,24 @@ def _cols(items: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` plus the chunk id, treating NULL keys as equal."""
+    on = [*keys, _CHUNK]
+    renamed = right.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(on)],
+                           *[c for c in right.columns if c not in on])
+    cond = [left[k].eqNullSafe(renamed[f"_r{i}"]) for i, k in enumerate(on)]
+    joined = left.join(renamed, cond, "inner")
+    return joined.drop(*[f"_r{i}" for i in range(len(on))])
+
+
 def _chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
              chunks: int | None) -> DataFrame:
-    n = chunks or shuffle_partitions(df.sparkSession)
-    return (df.repartitionByRange(n, *_cols(keys), *_cols(order))
-              .withColumn(_CHUNK, F.spark_partition_id()))
+    spark = df.sparkSession
+    n = chunks or shuffle_partitions(spark)
+    checkpoint_dir(spark)
+    ranged = (df.repartitionByRange(n, *_cols(keys), *_cols(order))
+                .withColumn(_CHUNK, F.spark_partition_id()))
+    return ranged.checkpoint(eager=True)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -47,7 +66,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     before = (Window.partitionBy(*keys).orderBy(_CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*keys, _CHUNK, F.sum("_tot").over(before).alias("_off"))
-    joined = local.join(offsets, [*keys, _CHUNK], "inner")
+    joined = _join_on_keys(local, offsets, keys)
     zero = F.lit(0).cast(joined.schema["_lc"].dataType)
     result = joined.withColumn(out, F.coalesce(F.col("_off"), zero) + F.col("_lc"))
     return result.drop("_v", "_lc", "_off", _CHUNK)
@@ -81,7 +100,7 @@ def running_peak(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     offsets = with_off.select(
         *keys, _CHUNK, "_off",
         F.max(F.col("_off") + F.col("_mx")).over(before).alias("_prev_peak"))
-    joined = local.join(offsets, [*keys, _CHUNK], "inner")
+    joined = _join_on_keys(local, offsets, keys)
     cum = F.col("_off") + F.col("_lc")
     own_peak = F.col("_off") + F.col("_lm")
     peak = F.greatest(F.coalesce(F.col("_prev_peak"), own_peak), own_peak)
