@@ -80,25 +80,29 @@ def row_number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str
 
 def running_peak(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                  value: Column, initial_peak: Column | None = None,
-                 chunks: int | None = None) -> DataFrame:
+                 chunks: int | None = None, index: str | None = None) -> DataFrame:
     """Add ``cum``, ``peak`` and ``drawdown`` for an ordered series of values.
 
     ``cum`` is the running sum, ``peak`` the running maximum of ``cum`` (and
-    of ``initial_peak`` when given, e.g. 0), ``drawdown = peak - cum``.
+    of ``initial_peak`` when given, e.g. 0), ``drawdown = peak - cum``. With
+    ``index``, also the 1-based position of the row in ``order``.
     """
     ranged = _chunked(df, keys, order, chunks).withColumn("_v", value)
     local_w = (Window.partitionBy(*keys, _CHUNK).orderBy(*_cols(order))
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = (ranged.withColumn("_lc", F.sum("_v").over(local_w))
-                   .withColumn("_lm", F.max("_lc").over(local_w)))
-    totals = local.groupBy(*keys, _CHUNK).agg(F.sum("_v").alias("_tot"), F.max("_lc").alias("_mx"))
+                   .withColumn("_lm", F.max("_lc").over(local_w))
+                   .withColumn("_li", F.count(F.lit(1)).over(local_w)))
+    totals = local.groupBy(*keys, _CHUNK).agg(F.sum("_v").alias("_tot"), F.max("_lc").alias("_mx"),
+                                              F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(*keys).orderBy(_CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
-    with_off = totals.withColumn("_off", F.sum("_tot").over(before))
+    with_off = (totals.withColumn("_off", F.sum("_tot").over(before))
+                      .withColumn("_ioff", F.coalesce(F.sum("_n").over(before), F.lit(0))))
     zero = F.lit(0).cast(local.schema["_lc"].dataType)
     with_off = with_off.withColumn("_off", F.coalesce(F.col("_off"), zero))
     offsets = with_off.select(
-        *keys, _CHUNK, "_off",
+        *keys, _CHUNK, "_off", "_ioff",
         F.max(F.col("_off") + F.col("_mx")).over(before).alias("_prev_peak"))
     joined = _join_on_keys(local, offsets, keys)
     cum = F.col("_off") + F.col("_lc")
@@ -108,4 +112,6 @@ def running_peak(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
         peak = F.greatest(peak, initial_peak.cast(local.schema["_lc"].dataType))
     result = (joined.withColumn("cum", cum).withColumn("peak", peak)
                     .withColumn("drawdown", F.col("peak") - F.col("cum")))
-    return result.drop("_v", "_lc", "_lm", "_off", "_prev_peak", _CHUNK)
+    if index:
+        result = result.withColumn(index, F.col("_ioff") + F.col("_li"))
+    return result.drop("_v", "_lc", "_lm", "_li", "_off", "_ioff", "_prev_peak", _CHUNK)
