@@ -47,24 +47,39 @@ def _last_by_time(value: str) -> Column:
     return F.max(F.struct("ts", "seq", value)).getField(value)
 
 
-def window_summary(trades: DataFrame, width: int = 50) -> DataFrame:
-    """Tick count, first/last/low/high price and volume per window."""
+def window_summary(trades: DataFrame, width: int = 50, with_quantity_range: bool = False) -> DataFrame:
+    """Tick count, first/last/low/high price and volume per window.
+
+    ``with_quantity_range`` adds ``min_quantity`` and ``max_quantity``, which
+    tell whether a window's quantity channel is constant.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_ticks"),
+            _first_by_time("price").alias("first_price"),
+            _last_by_time("price").alias("last_price"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            F.sum("quantity").alias("total_quantity")]
+    if with_quantity_range:
+        aggs += [F.min("quantity").alias("min_quantity"), F.max("quantity").alias("max_quantity")]
     return (trades.withColumn("window_start", window_start("ts", width))
-            .groupBy(*WINDOW_KEYS)
-            .agg(F.count(F.lit(1)).alias("n_ticks"),
-                 _first_by_time("price").alias("first_price"),
-                 _last_by_time("price").alias("last_price"),
-                 F.min("price").alias("min_price"),
-                 F.max("price").alias("max_price"),
-                 F.sum("quantity").alias("total_quantity")))
+            .groupBy(*WINDOW_KEYS).agg(*aggs))
 
 
-def window_ticks(trades: DataFrame, width: int = 50) -> DataFrame:
-    """Tick arrays per window in ``(ts, seq)`` order."""
+def window_ticks(trades: DataFrame, width: int = 50, with_bounds: bool = False) -> DataFrame:
+    """Tick arrays per window in ``(ts, seq)`` order.
+
+    With ``with_bounds``, also each channel's lowest and highest value
+    (``p_lo, p_hi, q_lo, q_hi`` as doubles), combined map-side so encoders
+    need not scan the arrays for them.
+    """
     tick = F.struct("ts", "seq", "price", "quantity")
+    aggs = [F.sort_array(F.collect_list(tick)).alias("ticks")]
+    if with_bounds:
+        aggs += [F.min("price").cast("double").alias("p_lo"), F.max("price").cast("double").alias("p_hi"),
+                 F.min("quantity").cast("double").alias("q_lo"),
+                 F.max("quantity").cast("double").alias("q_hi")]
     return (trades.withColumn("window_start", window_start("ts", width))
-            .groupBy(*WINDOW_KEYS)
-            .agg(F.sort_array(F.collect_list(tick)).alias("ticks")))
+            .groupBy(*WINDOW_KEYS).agg(*aggs))
 
 
 def index_window_trades(trades: DataFrame, max_length: int | None = 5) -> DataFrame:
@@ -99,18 +114,24 @@ def label_windows(summary: DataFrame, width: int = 50, threshold: float = 5,
                         F.timestamp_diff("SECOND", F.col("window_end"), F.col("next_start"))))
 
 
+LABELLED_COLUMNS = ["source", "symbol", "window_start", "window_end", "sample_id", "n_ticks",
+                    "first_price", "last_price", "label"]
+
+
 def label_time_windows(trades: DataFrame, width: int = 50, threshold: float = 5,
                        max_length: int | None = 5, with_ticks: bool = True,
-                       gap: str = "adjacent") -> DataFrame:
-    """Labelled windows of index-futures trades, with their tick arrays."""
+                       gap: str = "adjacent", with_bounds: bool = False) -> DataFrame:
+    """Labelled windows of index-futures trades, with their tick arrays.
+
+    ``with_bounds`` adds the channel bounds of :func:`window_ticks`.
+    """
     kept = index_window_trades(trades, max_length)
     labelled = label_windows(window_summary(kept, width), width, threshold, gap)
-    cols = ["source", "symbol", "window_start", "window_end", "sample_id", "n_ticks",
-            "first_price", "last_price", "label"]
     if not with_ticks:
-        return labelled.select(*cols, "next_last_price")
-    ticks = window_ticks(kept, width)
-    return labelled.join(ticks, WINDOW_KEYS, "inner").select(*cols, "ticks")
+        return labelled.select(*LABELLED_COLUMNS, "next_last_price")
+    ticks = window_ticks(kept, width, with_bounds)
+    extra = ["p_lo", "p_hi", "q_lo", "q_hi"] if with_bounds else []
+    return labelled.join(ticks, WINDOW_KEYS, "inner").select(*LABELLED_COLUMNS, "ticks", *extra)
 
 
 def up_trend_windows(trades: DataFrame, width: int = 50, threshold: float = 5) -> DataFrame:
