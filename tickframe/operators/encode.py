@@ -109,10 +109,20 @@ def _field_dataset(fields: DataFrame, data) -> DataFrame:
                          F.col("n").cast("int").alias("size"), data.alias("data"))
 
 
-def angular_field_dataset(windows: DataFrame, seed: int = 42) -> DataFrame:
+def angular_field_dataset(windows: DataFrame, seed: int = 42,
+                          light: DataFrame | None = None) -> DataFrame:
     """Three-channel angular fields ((G + 1) / 2 per channel, then a zero plane)
-    with exact splits stratified by year and label."""
-    ok = windows.where(_angular_ok())
+    with exact splits stratified by year and label.
+
+    ``light``: the same windows without ticks (``label_time_windows(...,
+    with_ticks=False)``); when given, splits are assigned on it, before any
+    tick array is built.
+    """
+    if light is not None:
+        ok = light.where((F.col("n_ticks") > 1) & (F.col("min_price") < F.col("max_price"))
+                         & (F.col("min_quantity") < F.col("max_quantity")))
+    else:
+        ok = windows.where(_angular_ok())
     keys = ok.select(*KEYS, "window_start", "label", F.year("window_start").alias("year"),
                      F.col("n_ticks").cast("int").alias("n"))
     assigned = exact_split(keys, ["year", "label"], KEYS, seed)
@@ -123,10 +133,16 @@ def angular_field_dataset(windows: DataFrame, seed: int = 42) -> DataFrame:
     return _field_dataset(joined, data)
 
 
-def markov_field_dataset(windows: DataFrame, seed: int = 42) -> DataFrame:
-    """Three-channel Markov fields with exact splits stratified by label."""
+def markov_field_dataset(windows: DataFrame, seed: int = 42,
+                         light: DataFrame | None = None) -> DataFrame:
+    """Three-channel Markov fields with exact splits stratified by label.
+
+    ``light`` as in :func:`angular_field_dataset`.
+    """
     m = _markov(windows)
-    assigned = exact_split(m.select(*KEYS, "label"), ["label"], KEYS, seed)
+    src = light if light is not None else windows
+    keys = src.where(F.col("n_ticks") > 2).select(*KEYS, "label")
+    assigned = exact_split(keys, ["label"], KEYS, seed)
     joined = m.join(assigned.select(*KEYS, "split"), KEYS, "inner")
     data = A.stack_channels([F.col("price_field"), F.col("quantity_field")], F.col("n"))
     return _field_dataset(joined, data)

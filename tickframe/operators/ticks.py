@@ -9,11 +9,9 @@ Rules:
   survives, the largest quantity and, on ties, the earliest line (``seq``).
   The mark alone is the key; the contract plays no part.
 
-The cleaning job reads the table once: a single aggregate over
-``(source, match_id)`` both picks the surviving row and counts broken rows,
-and a second, per-file aggregate of that (tiny) result decides rejection.
-Both aggregates combine map-side, so a file or mark holding a large share of
-all rows does not end up in one task.
+A file or mark holding a large share of all rows never ends up in one task:
+rejection is decided by a map-side-combined per-file count, and the top-1
+per mark is computed on rows hash-partitioned by ``(source, match_id)``.
 """
 
 from __future__ import annotations
@@ -72,13 +70,6 @@ def quarantine_bad_files(raw: DataFrame) -> DataFrame:
     return per_file.where(F.col("bad_rows") > 0).select(*QUARANTINE_COLUMNS)
 
 
-def _best_fill(quantity: str = "quantity", seq: str = "seq", payload: list[str] | None = None):
-    """Struct whose maximum is the surviving fill: largest quantity, then smallest seq."""
-    fields = [F.col(quantity).alias("q"), (-F.col(seq)).alias("neg_seq")]
-    fields += [F.col(c).alias(c) for c in (payload or [])]
-    return F.struct(*fields)
-
-
 def dedup_matches(raw: DataFrame) -> DataFrame:
     """One row per ``(source, match_id)`` over all files, fields as given.
 
@@ -94,42 +85,26 @@ def dedup_matches(raw: DataFrame) -> DataFrame:
 
 
 def clean_with_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return ``(trades, quarantine)`` computed from one scan of ``raw``.
+    """Return ``(trades, quarantine)``.
 
     ``trades``: ``seq, source, symbol, ts, price, quantity`` with the symbol
     normalised. ``quarantine``: the rejected files with their row counts.
+
+    Plan: the per-file rule counts are a hash aggregate combined map-side,
+    so its shuffle holds one row per file and task; its result (one row per
+    rejected file) is broadcast by the adaptive planner once measured. Raw
+    rows are hash-partitioned once by ``(source, match_id)`` *before* they
+    are parsed, so parsing and the top-1 per mark run in parallel even when
+    a day file arrives as one unsplittable block; the mark spreads a large
+    file over many tasks.
     """
-    flags = _rule_flags(parse_raw_ticks(raw))
-    per_match = flags.groupBy("source", "match_id").agg(
-        F.max(_best_fill(payload=["seq", "symbol", "ts", "price", "quantity"])).alias("_keep"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("_bad_rows").alias("_bad_rows"),
-        F.sum("_bad_price").alias("_bad_price"),
-        F.sum("_bad_quantity").alias("_bad_quantity"),
-        F.sum("_bad_match").alias("_bad_match"),
-        F.sum("_bad_time").alias("_bad_time"),
-    )
-    per_file = per_match.groupBy("source").agg(
-        F.sum("_rows").alias("total_rows"),
-        F.sum("_bad_rows").alias("bad_rows"),
-        F.sum("_bad_price").alias("bad_price"),
-        F.sum("_bad_quantity").alias("bad_quantity"),
-        F.sum("_bad_match").alias("bad_match"),
-        F.sum("_bad_time").alias("bad_time"),
-    )
-    quarantine = per_file.where(F.col("bad_rows") > 0).select(*QUARANTINE_COLUMNS)
-    # One row per rejected file: small enough for the adaptive planner to
-    # broadcast once its size is measured; otherwise a sort-merge anti join.
-    rejected = quarantine.select("source")
-    kept = per_match.join(rejected, "source", "left_anti")
-    trades = kept.select(
-        F.col("_keep.seq").alias("seq"),
-        "source",
-        normalize_symbol("_keep.symbol").alias("symbol"),
-        F.col("_keep.ts").alias("ts"),
-        F.col("_keep.price").alias("price"),
-        F.col("_keep.quantity").alias("quantity"),
-    )
+    quarantine = quarantine_bad_files(raw)
+    parsed = parse_raw_ticks(raw.repartition("source", "match_id"))
+    good = parsed.join(quarantine.select("source"), "source", "left_anti")
+    w = Window.partitionBy("source", "match_id").orderBy(F.desc("quantity"), F.asc("seq"))
+    kept = good.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    trades = kept.select("seq", "source", normalize_symbol("symbol").alias("symbol"),
+                         "ts", "price", "quantity")
     return trades, quarantine
 
 

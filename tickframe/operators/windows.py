@@ -123,12 +123,17 @@ def label_time_windows(trades: DataFrame, width: int = 50, threshold: float = 5,
                        gap: str = "adjacent", with_bounds: bool = False) -> DataFrame:
     """Labelled windows of index-futures trades, with their tick arrays.
 
-    ``with_bounds`` adds the channel bounds of :func:`window_ticks`.
+    ``with_bounds`` adds the channel bounds of :func:`window_ticks`. Without
+    ticks, the rows carry ``next_last_price`` and the channel ranges
+    (``min_price``, ``max_price``, ``min_quantity``, ``max_quantity``)
+    instead, which is enough to decide splits before wide arrays are built.
     """
     kept = index_window_trades(trades, max_length)
-    labelled = label_windows(window_summary(kept, width), width, threshold, gap)
+    labelled = label_windows(window_summary(kept, width, with_quantity_range=not with_ticks),
+                             width, threshold, gap)
     if not with_ticks:
-        return labelled.select(*LABELLED_COLUMNS, "next_last_price")
+        return labelled.select(*LABELLED_COLUMNS, "next_last_price", "min_price", "max_price",
+                               "min_quantity", "max_quantity")
     ticks = window_ticks(kept, width, with_bounds)
     extra = ["p_lo", "p_hi", "q_lo", "q_hi"] if with_bounds else []
     return labelled.join(ticks, WINDOW_KEYS, "inner").select(*LABELLED_COLUMNS, "ticks", *extra)

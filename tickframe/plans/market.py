@@ -21,6 +21,18 @@ def trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.clean_exchange_ticks(raw_ticks(spark, data_dir))
 
 
+def stored_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trades, checkpointed once for jobs that read them several times.
+
+    The checkpoint goes to the session's shared checkpoint folder; it cuts
+    the lineage so that cleaning is not repeated by each branch of a job and
+    a lost executor does not send the job back to the raw files.
+    """
+    from tickframe.session import checkpoint_dir
+    checkpoint_dir(spark)
+    return trades(spark, data_dir).checkpoint(eager=True)
+
+
 def clean_exchange_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed trade per match from every file without a broken row."""
     return trades(spark, data_dir)

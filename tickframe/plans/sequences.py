@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import blocks as B
-from tickframe.plans.market import TRADES_CTE, trades
+from tickframe.plans.market import TRADES_CTE, stored_trades, trades
 
 
 def label_tick_blocks(spark: SparkSession, data_dir: str, n: int = 7500) -> DataFrame:
@@ -20,7 +20,7 @@ def split_by_contract(spark: SparkSession, data_dir: str, n: int = 7500, seed: i
 
 
 def _fitted(spark: SparkSession, data_dir: str, n: int, seed: int):
-    numbered = B.numbered_ticks(trades(spark, data_dir), n)
+    numbered = B.numbered_ticks(stored_trades(spark, data_dir), n)
     blocks = B.label_tick_blocks(None, n, numbered=numbered)
     assigned = B.split_by_contract(blocks, seed)
     return numbered, blocks, assigned
