@@ -12,3 +12,11 @@ the Spark driver.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the library's own functions (pandas UDF bodies and the helpers they
+# call) to Python workers by value, so executors need no installed copy.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
