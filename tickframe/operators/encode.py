@@ -151,8 +151,10 @@ def markov_field_dataset(windows: DataFrame, seed: int = 42,
 def resize_field(fields: DataFrame, size: int = 128) -> DataFrame:
     """Nearest-index resize of three-channel fields to ``size`` x ``size``."""
     d = F.col("data")
-    return fields.select(*KEYS, F.lit(size).alias("size"),
-                         A.pinned(d, A.resize(d, F.col("size"), size)).alias("data"))
+    # The new side is added in a second projection: an alias named ``size``
+    # next to the input's ``size`` would be picked up inside the lambda.
+    out = fields.select(*KEYS, A.pinned(d, A.resize(d, F.col("size"), size)).alias("data"))
+    return out.select(*KEYS, F.lit(size).alias("size"), "data")
 
 
 def normalize_channels(resized: DataFrame) -> DataFrame:
