@@ -82,7 +82,10 @@ def fit_scaler(numbered: DataFrame, assigned: DataFrame, split: str = "train") -
         F.stddev_pop(F.col("price").cast("double")).alias("ps"),
         F.avg(F.col("quantity").cast("double")).alias("qm"),
         F.stddev_pop(F.col("quantity").cast("double")).alias("qs"))
-    scale = lambda c: F.when(F.col(c) == 0, F.lit(1.0)).otherwise(F.col(c))
+
+    def scale(c):
+        return F.when(F.col(c) == 0, F.lit(1.0)).otherwise(F.col(c))
+
     rows = F.array(
         F.struct(F.lit("price").alias("channel"), F.col("pm").alias("mean"), scale("ps").alias("scale")),
         F.struct(F.lit("quantity").alias("channel"), F.col("qm").alias("mean"), scale("qs").alias("scale")))

@@ -128,7 +128,10 @@ def angular_field_dataset(windows: DataFrame, seed: int = 42,
     assigned = exact_split(keys, ["year", "label"], KEYS, seed)
     fields = _with_angular(windows)
     joined = assigned.join(fields, KEYS, "inner")
-    half = lambda c: F.transform(c, lambda g: (g + F.lit(1.0)) / F.lit(2.0))
+
+    def half(c):
+        return F.transform(c, lambda g: (g + F.lit(1.0)) / F.lit(2.0))
+
     data = A.stack_channels([half(F.col("price_field")), half(F.col("quantity_field"))], F.col("n"))
     return _field_dataset(joined, data)
 
@@ -168,7 +171,10 @@ def standardize_sample(windows: DataFrame) -> DataFrame:
     means = windows.select(*KEYS, "price", "quantity",
                            A.pinned(p, A.mean_of(p)).alias("_pm"), A.pinned(q, A.mean_of(q)).alias("_qm"))
     pm, qm = F.col("_pm"), F.col("_qm")
-    var = lambda v, m: A.mean_of(F.transform(v, lambda x: (x - m) * (x - m)))
+
+    def var(v, m):
+        return A.mean_of(F.transform(v, lambda x: (x - m) * (x - m)))
+
     sds = means.select("*", F.sqrt(A.pinned(p, var(p, pm))).alias("_ps"),
                        F.sqrt(A.pinned(q, var(q, qm))).alias("_qs"))
     feats = F.concat(A.zscore(p, pm, F.col("_ps")), A.zscore(q, qm, F.col("_qs")))
