@@ -136,14 +136,24 @@ def roc_auc(usable: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     return auc_table(score_cells(usable, keys), keys)
 
 
-def approx_auc(usable: DataFrame, bins: int = 200_000, keys: Sequence[str] = GROUP) -> DataFrame:
+def approx_auc(usable: DataFrame, bins: int = 200_000, keys: Sequence[str] = GROUP,
+               exact_below: int = 1_000_000) -> DataFrame:
     """ROC AUC from ``bins`` equal-width probability bins; counts stay exact.
 
     Pairs falling into one bin count one half, so the error is at most half
-    the share of positive-negative pairs that share a bin.
+    the share of positive-negative pairs that share a bin. Groups of at most
+    ``exact_below`` rows keep their exact scores: there binning saves nothing,
+    and in a small group a single pair of probabilities that differ only by
+    rounding (equal logit differences reached from different logits) would
+    move the result by more than the stated tolerance. Group sizes come from
+    a per-group count (one row per group) joined back.
     """
-    b = F.least(F.floor(F.col("p_up") * F.lit(bins)), F.lit(bins - 1)).cast("bigint")
-    return auc_table(score_cells(usable, keys, score=b), keys)
+    keys = list(keys)
+    sizes = usable.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gn"))
+    sized = _null_safe_join(usable, sizes, keys)
+    binned = F.least(F.floor(F.col("p_up") * F.lit(bins)), F.lit(bins - 1)) / F.lit(float(bins))
+    score = F.when(F.col("_gn") <= F.lit(exact_below), F.col("p_up")).otherwise(binned)
+    return auc_table(score_cells(sized, keys, score=score), keys)
 
 
 def weighted_cross_entropy(usable: DataFrame, weight: float = 4.0,

@@ -62,9 +62,10 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.roc_auc(_usable(spark, data_dir))
 
 
-def approx_auc(spark: SparkSession, data_dir: str, bins: int = 200_000) -> DataFrame:
+def approx_auc(spark: SparkSession, data_dir: str, bins: int = 200_000,
+               exact_below: int = 1_000_000) -> DataFrame:
     """Binned ROC AUC per run, epoch and split, for very large score tables."""
-    return M.approx_auc(_usable(spark, data_dir), bins)
+    return M.approx_auc(_usable(spark, data_dir), bins, exact_below=exact_below)
 
 
 def weighted_cross_entropy(spark: SparkSession, data_dir: str, weight: float = 4.0) -> DataFrame:
