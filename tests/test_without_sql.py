@@ -4,6 +4,7 @@ counterparts, round trips and held-out scores."""
 from __future__ import annotations
 
 import os
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -164,7 +165,7 @@ def test_map_samples_matches_numpy(spark, sf0001):
 
 
 def test_trained_model_round_trip_and_held_out_scores(spark, sf0001):
-    path = os.path.join(checkpoint_dir(spark), "model-round-trip")
+    path = os.path.join(checkpoint_dir(spark), f"model-round-trip-{uuid.uuid4().hex}")
     scored = models.train_trend_classifier(spark, sf0001, model_path=path).toPandas()
     assert set(scored["split"]) <= {"val", "test"} and len(scored) > 0
     assert scored["sample_id"].is_unique or scored[["source", "sample_id"]].duplicated().sum() == 0
@@ -176,8 +177,10 @@ def test_trained_model_round_trip_and_held_out_scores(spark, sf0001):
     merged = scored.merge(again, on=["source", "sample_id"], suffixes=("", "_again"))
     assert len(merged) == len(scored)
     np.testing.assert_allclose(merged["p_up"], merged["p_up_again"], rtol=1e-12)
-    history = spark.read.parquet(f"{path}/history").toPandas()
-    assert len(history) >= 1
+    history = spark.read.parquet(f"{path}/history").toPandas().sort_values("epoch")
+    assert list(history["epoch"]) == [1, 2, 3, 4]
+    assert history["train_acc_pct"].between(0, 100).all() and history["val_acc_pct"].between(0, 100).all()
+    assert (history["iterations"].diff().dropna() >= 0).all()
 
 
 def test_class_weight_choice_is_the_best_candidate(spark, sf0001):

@@ -54,6 +54,35 @@ def training_history(model: LogisticRegressionModel, spark) -> DataFrame:
                                  "iteration int, objective double")
 
 
+def fit_with_history(samples: DataFrame, weight: float = 4.0, epochs: int = 4,
+                     iters_per_epoch: int = 10, reg_param: float = 0.01,
+                     threshold: float = 0.5) -> tuple[LogisticRegressionModel, DataFrame]:
+    """Fit in ``epochs`` stages and record train and validation accuracy after each.
+
+    Stage ``e`` is the solver's state after ``e * iters_per_epoch`` iterations
+    (the solver is deterministic, so a fit with that budget reaches exactly
+    that state; it stops earlier once converged). Returns the last model and
+    a table ``epoch, iterations, objective, train_acc_pct, val_acc_pct``;
+    each accuracy is one global aggregate over the scored rows.
+    """
+    model = None
+    history = None
+    for epoch in range(1, epochs + 1):
+        model = fit_classifier(samples, weight, max_iter=epoch * iters_per_epoch, reg_param=reg_param)
+        objective = list(model.summary.objectiveHistory) if model.hasSummary else []
+        scored = score(model, samples.where(F.col("split").isin("train", "val")), threshold)
+        correct = (F.col("prediction") == is_up("label")).cast("double")
+        row = scored.where(F.col("label").isNotNull()).agg(
+            *[(F.lit(100.0) * F.avg(F.when(F.col("split") == s, correct))).alias(f"{s}_acc_pct")
+              for s in ("train", "val")])
+        row = row.select(F.lit(epoch).alias("epoch"),
+                         F.lit(len(objective)).alias("iterations"),
+                         F.lit(float(objective[-1]) if objective else None).cast("double").alias("objective"),
+                         "train_acc_pct", "val_acc_pct")
+        history = row if history is None else history.unionByName(row)
+    return model, history
+
+
 def field_features(fields: DataFrame, size: int = 16, channels: int = 2) -> DataFrame:
     """Fixed-length features from fields of any side: nearest-index resize to
     ``size`` and keep the first ``channels`` planes (the third is all zeros)."""

@@ -44,17 +44,17 @@ def _model_dir(spark: SparkSession, model_path: str | None) -> str:
 
 def train_trend_classifier(spark: SparkSession, data_dir: str, dataset: str = "angular",
                            weight: float = 4.0, threshold: float = 0.5,
-                           model_path: str | None = None) -> DataFrame:
+                           model_path: str | None = None, epochs: int = 4) -> DataFrame:
     """Fit on train rows, save, reload, and score every val and test sample.
 
-    The solver's objective per iteration is saved beside the model as
-    ``<model_path>/history``.
+    Train and validation accuracy after each training epoch are saved beside
+    the model as ``<model_path>/history``.
     """
     samples = samples_for_training(spark, data_dir, dataset)
-    model = M.fit_classifier(samples, weight)
+    model, history = M.fit_with_history(samples, weight, epochs=epochs, threshold=threshold)
     path = _model_dir(spark, model_path)
     model.save(f"{path}/model")
-    M.training_history(model, spark).write.parquet(f"{path}/history")
+    history.write.parquet(f"{path}/history")
     reloaded = LogisticRegressionModel.load(f"{path}/model")
     held_out = samples.where(F.col("split").isin("val", "test"))
     return M.score(reloaded, held_out, threshold)
