@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tickframe.session import checkpoint_dir, shuffle_partitions
 
 _CHUNK = "_chunk"
+_POS = "_pos"
 
 
 def _cols(items: Sequence[str | Column]) -> list[Column]:
@@ -42,12 +43,21 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-             chunks: int | None) -> DataFrame:
+             chunks: int | None, positions: bool = False) -> DataFrame:
+    """Range-partitioned, checkpointed rows with their chunk id.
+
+    With ``positions``, rows are also sorted within their chunk and numbered
+    (``_pos`` rises by one per row inside a chunk), in the same stage as the
+    range exchange, so ranks need no further shuffle or window over rows.
+    """
     spark = df.sparkSession
     n = chunks or shuffle_partitions(spark)
     checkpoint_dir(spark)
-    ranged = (df.repartitionByRange(n, *_cols(keys), *_cols(order))
-                .withColumn(_CHUNK, F.spark_partition_id()))
+    ranged = df.repartitionByRange(n, *_cols(keys), *_cols(order))
+    if positions:
+        ranged = (ranged.sortWithinPartitions(*_cols(keys), *_cols(order))
+                        .withColumn(_POS, F.monotonically_increasing_id()))
+    ranged = ranged.withColumn(_CHUNK, F.spark_partition_id())
     return ranged.checkpoint(eager=True)
 
 
@@ -73,9 +83,29 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 
 def row_number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                        out: str = "rn", chunks: int | None = None) -> DataFrame:
-    """1-based position of each row within its key, in ``order`` (unique)."""
-    return running_sum(df, keys, order, F.lit(1).cast("bigint"), out=out, chunks=chunks)
+                        out: str = "rn", chunks: int | None = None,
+                        size: str | None = None) -> DataFrame:
+    """1-based position of each row within its key, in ``order`` (unique).
+
+    With ``size``, also add that column holding the number of rows of the key.
+
+    Plan: one range exchange on ``(keys, order)``, a sort within each chunk
+    and a running row number, all in one stage; then a per-(key, chunk)
+    aggregate (first position and count, at most one row per key and chunk)
+    gives each chunk's offset, and is joined back. No window runs over the
+    rows themselves.
+    """
+    ranged = _chunked(df, keys, order, chunks, positions=True)
+    per_chunk = ranged.groupBy(*keys, _CHUNK).agg(F.min(_POS).alias("_p0"),
+                                                 F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*keys).orderBy(_CHUNK)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    cols = [*keys, _CHUNK, "_p0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")]
+    if size:
+        cols.append(F.sum("_n").over(Window.partitionBy(*keys)).alias(size))
+    joined = _join_on_keys(ranged, per_chunk.select(*cols), keys)
+    result = joined.withColumn(out, F.col("_off") + (F.col(_POS) - F.col("_p0")) + F.lit(1))
+    return result.drop(_POS, "_p0", "_off", _CHUNK)
 
 
 def running_peak(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],

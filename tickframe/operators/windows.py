@@ -10,15 +10,25 @@ the threshold, else ``no_up_trend``. By default only an adjacent next window
 counts (the window starting exactly at this one's end); the last window of
 a file and contract, and any window followed by a gap, get no label.
 
-Plan shape: the per-window summary is a map-side-combined aggregate on
-``(source, symbol, window_start)``. The next-window lookup runs on those
-summary rows (at most ``86400 / width`` per file, contract and day), and the
-tick arrays are aggregated separately on the same key and joined back, so
-no shuffle keyed by file and contract alone carries tick data.
+Plan shape: without tick arrays, the per-window summary is a hash
+aggregate on ``(source, symbol, window_start)``, combined map-side. With
+tick arrays, trades are shuffled once on the window key and both the
+summary and the arrays are aggregated from that one shuffle (Spark reuses
+the exchange), so cleaning runs once. The next-window lookup runs on
+summary rows only (at most ``86400 / width`` per file, contract and day),
+and the labels are joined to the arrays on the window key, so no shuffle
+keyed by file and contract alone carries tick data.
+
+First and last price are ``min_by`` / ``max_by`` over one decimal key that
+orders rows by ``(ts, seq)``; unlike a ``min`` over a struct, this keeps the
+aggregate hash-based instead of sorting every trade.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,12 +49,25 @@ def window_start(ts: str | Column, width: int) -> Column:
     return F.window(ts, f"{width} seconds").start
 
 
+_KEY_TYPE = "decimal(38,0)"
+
+
+def time_order_key(ts: str = "ts", seq: str = "seq") -> Column:
+    """One decimal that orders rows by ``(ts, seq)``: microseconds since the
+    epoch times 2^64, plus ``seq`` shifted to be non-negative. It fits in 38
+    digits for any timestamp up to the year 9999 and any long ``seq``."""
+    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts)).cast(_KEY_TYPE)
+    shifted = F.col(seq).cast(_KEY_TYPE) + F.lit(Decimal(2 ** 63)).cast(_KEY_TYPE)
+    return micros * F.lit(Decimal(2 ** 64)).cast(_KEY_TYPE) + shifted
+
+
 def _first_by_time(value: str) -> Column:
-    return F.min(F.struct("ts", "seq", value)).getField(value)
+    return F.min_by(value, time_order_key())
 
 
 def _last_by_time(value: str) -> Column:
-    return F.max(F.struct("ts", "seq", value)).getField(value)
+    return F.max_by(value, time_order_key())
 
 
 def window_summary(trades: DataFrame, width: int = 50, with_quantity_range: bool = False) -> DataFrame:
@@ -61,8 +84,13 @@ def window_summary(trades: DataFrame, width: int = 50, with_quantity_range: bool
             F.sum("quantity").alias("total_quantity")]
     if with_quantity_range:
         aggs += [F.min("quantity").alias("min_quantity"), F.max("quantity").alias("max_quantity")]
-    return (trades.withColumn("window_start", window_start("ts", width))
-            .groupBy(*WINDOW_KEYS).agg(*aggs))
+    return _with_window(trades, width).groupBy(*WINDOW_KEYS).agg(*aggs)
+
+
+def _with_window(trades: DataFrame, width: int) -> DataFrame:
+    if "window_start" in trades.columns:
+        return trades
+    return trades.withColumn("window_start", window_start("ts", width))
 
 
 def window_ticks(trades: DataFrame, width: int = 50, with_bounds: bool = False) -> DataFrame:
@@ -78,8 +106,7 @@ def window_ticks(trades: DataFrame, width: int = 50, with_bounds: bool = False)
         aggs += [F.min("price").cast("double").alias("p_lo"), F.max("price").cast("double").alias("p_hi"),
                  F.min("quantity").cast("double").alias("q_lo"),
                  F.max("quantity").cast("double").alias("q_hi")]
-    return (trades.withColumn("window_start", window_start("ts", width))
-            .groupBy(*WINDOW_KEYS).agg(*aggs))
+    return _with_window(trades, width).groupBy(*WINDOW_KEYS).agg(*aggs)
 
 
 def index_window_trades(trades: DataFrame, max_length: int | None = 5) -> DataFrame:
@@ -129,8 +156,19 @@ def label_time_windows(trades: DataFrame, width: int = 50, threshold: float = 5,
     instead, which is enough to decide splits before wide arrays are built.
     """
     kept = index_window_trades(trades, max_length)
-    labelled = label_windows(window_summary(kept, width, with_quantity_range=not with_ticks),
-                             width, threshold, gap)
+    if with_ticks:
+        # One shuffle of trades on the window key feeds both aggregates; the
+        # explicit NULL filter keeps the two branches identical below it.
+        kept = (kept.withColumn("window_start", window_start("ts", width))
+                    .where(F.col("window_start").isNotNull())
+                    .repartition(*WINDOW_KEYS))
+    summary = window_summary(kept, width, with_quantity_range=True)
+    if with_ticks:
+        # Always true (a window's smallest quantity is at most its largest),
+        # but it makes this branch read the same columns as the tick arrays,
+        # so both aggregates sit on one identical, reused shuffle.
+        summary = summary.where(F.col("min_quantity") <= F.col("max_quantity"))
+    labelled = label_windows(summary, width, threshold, gap)
     if not with_ticks:
         return labelled.select(*LABELLED_COLUMNS, "next_last_price", "min_price", "max_price",
                                "min_quantity", "max_quantity")
