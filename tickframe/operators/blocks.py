@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.columns import NO_UP, UP, format_stamp, has_index_prefix
 from tickframe.operators.scan import row_number_in_order
 from tickframe.operators.splits import exact_split
+from tickframe.operators.windows import time_order_key
 
 BLOCK_KEYS = ["symbol", "block_no"]
 BLOCK_COLUMNS = ["symbol", "block_no", "sample_id", "first_ts", "last_ts", "n_ticks",
@@ -34,25 +35,25 @@ def label_tick_blocks(trades: DataFrame, n: int = 7500, threshold: float = 5,
                       numbered: DataFrame | None = None) -> DataFrame:
     """One row per labelled full block of ``n`` ticks."""
     ticks = numbered if numbered is not None else numbered_ticks(trades, n)
+    key = time_order_key()
     blocks = (ticks.groupBy(*BLOCK_KEYS)
               .agg(F.count(F.lit(1)).alias("n_ticks"),
-                   F.min(F.struct("ts", "seq", "price")).alias("_first"),
-                   F.max(F.struct("ts", "seq", "price")).alias("_last"))
+                   F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                   F.min_by("price", key).alias("first_price"),
+                   F.max_by("price", key).alias("last_price"))
               .where(F.col("n_ticks") == n))
     # At most (trades of the contract) / n rows per contract: small.
     w = Window.partitionBy("symbol").orderBy("block_no")
-    nxt = (blocks.withColumn("_next_first", F.lead(F.col("_first.ts")).over(w))
-                 .withColumn("_next_last", F.lead(F.col("_last.price")).over(w))
+    nxt = (blocks.withColumn("_next_first", F.lead("first_ts").over(w))
+                 .withColumn("_next_last", F.lead("last_price").over(w))
                  .withColumn("_next_no", F.lead("block_no").over(w))
                  .where(F.col("_next_no") == F.col("block_no") + 1))
-    move = F.col("_next_last") - F.col("_first.price")
+    move = F.col("_next_last") - F.col("first_price")
     return nxt.select(
         "symbol", "block_no",
         F.concat(F.col("symbol"), F.lit("_"), format_stamp("_next_first"), F.lit("_"),
                  F.col("block_no").cast("string")).alias("sample_id"),
-        F.col("_first.ts").alias("first_ts"), F.col("_last.ts").alias("last_ts"),
-        "n_ticks",
-        F.col("_first.price").alias("first_price"), F.col("_last.price").alias("last_price"),
+        "first_ts", "last_ts", "n_ticks", "first_price", "last_price",
         F.when(move > F.lit(threshold), F.lit(UP)).otherwise(F.lit(NO_UP)).alias("label"))
 
 

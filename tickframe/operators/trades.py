@@ -30,8 +30,9 @@ def parse_log_times(log: DataFrame) -> DataFrame:
                       parse_log_time("date_time").alias("ts"))
 
 
-def _first_side(side: str) -> Column:
-    return F.min(F.when(F.col("side") == side, F.struct("row_id", "price_twd", "ts")))
+def _first_side(side: str, value: str) -> Column:
+    """``value`` of the first row (by ``row_id``) of one side; a hash aggregate."""
+    return F.min_by(value, F.when(F.col("side") == side, F.col("row_id")))
 
 
 def round_trips(log: DataFrame) -> DataFrame:
@@ -41,12 +42,13 @@ def round_trips(log: DataFrame) -> DataFrame:
     """
     typed = log.select("log_name", "trade_no", "row_id", "price_twd",
                        trade_side("type").alias("side"), parse_log_time("date_time").alias("ts"))
-    pairs = typed.groupBy("log_name", "trade_no").agg(_first_side("Entry").alias("entry"),
-                                                       _first_side("Exit").alias("exit"))
+    pairs = typed.groupBy("log_name", "trade_no").agg(
+        _first_side("Entry", "price_twd").alias("entry_price"), _first_side("Entry", "ts").alias("entry_ts"),
+        _first_side("Exit", "price_twd").alias("exit_price"), _first_side("Exit", "ts").alias("exit_ts"))
     return pairs.select(
         "log_name", "trade_no",
-        (F.col("exit.price_twd") - F.col("entry.price_twd")).alias("price_diff"),
-        minutes_between("entry.ts", "exit.ts").alias("duration_minutes"))
+        (F.col("exit_price") - F.col("entry_price")).alias("price_diff"),
+        minutes_between("entry_ts", "exit_ts").alias("duration_minutes"))
 
 
 def unmatched_trades(log: DataFrame) -> DataFrame:
