@@ -12,7 +12,7 @@ import pytest
 
 from tickframe.operators import ticks as T
 from tickframe.operators.trades import round_trips
-from tickframe.plans import market
+from tickframe.plans import market, stores
 from tickframe.sources import files
 from tickframe.sources.tables import exchange_ticks, trade_log
 
@@ -26,17 +26,21 @@ def _trade_key(rows):
     return Counter((r["source"], r["symbol"], r["ts"], r["price"], r["quantity"]) for r in rows)
 
 
-def test_raw_day_files_round_trip(spark, data_root, scratch):
-    sf = os.path.join(data_root, "sf0.001")
-    table = exchange_ticks(spark, sf).toPandas().sort_values("seq")
-    # Lay the rows out as headerless 16-column TSV day files, unused positions filled.
+def _write_day_files(table: pd.DataFrame, root: str) -> None:
+    """Lay rows out as headerless 16-column TSV day files, unused positions filled."""
     for source, rows in table.groupby("source"):
-        path = os.path.join(scratch, source)
+        path = os.path.join(root, source)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         wide = pd.DataFrame({i: "x" for i in range(16)}, index=rows.index)
         for pos, name in files.RAW_POSITIONS.items():
             wide[pos] = rows[name]
         wide.to_csv(path, sep="\t", header=False, index=False, na_rep="")
+
+
+def test_raw_day_files_round_trip(spark, data_root, scratch):
+    sf = os.path.join(data_root, "sf0.001")
+    table = exchange_ticks(spark, sf).toPandas().sort_values("seq")
+    _write_day_files(table, scratch)
     raw = files.read_raw_day_files(spark, scratch)
     assert raw.count() == len(table)
     assert sorted(r["source"] for r in raw.select("source").distinct().collect()) == sorted(table["source"].unique())
@@ -85,3 +89,29 @@ def test_field_image_listing(spark, scratch):
     got = {(r["split"], r["label"], r["sample_id"], r["n_bytes"]) for r in files.read_field_images(spark, scratch).collect()}
     assert got == {("train", "up_trend", "TXFA4_20240102_090000", 21),
                    ("test", "no_up_trend", "TXFA4_20240102_091000", 21)}
+
+
+def test_clean_day_files_stores_trades_and_quarantine(spark, data_root, scratch):
+    sf = os.path.join(data_root, "sf0.001")
+    raw_root = os.path.join(scratch, "raw")
+    _write_day_files(exchange_ticks(spark, sf).toPandas().sort_values("seq"), raw_root)
+    trades_path, q_path = stores.clean_day_files(spark, raw_root, os.path.join(scratch, "trades"),
+                                                 os.path.join(scratch, "quarantine"))
+    assert _trade_key(spark.read.parquet(trades_path).collect()) == \
+        _trade_key(market.clean_exchange_ticks(spark, sf).collect())
+    got = {tuple(r) for r in spark.read.parquet(q_path).collect()}
+    want = {tuple(r) for r in market.quarantine_bad_files(spark, sf).collect()}
+    assert got == want and len(got) > 0
+
+
+def test_windows_stored_by_year_and_contract(spark, data_root, scratch):
+    windows = market.label_time_windows(spark, os.path.join(data_root, "sf0.001"))
+    out = os.path.join(scratch, "windows")
+    market.write_windows(windows, out)
+    back = spark.read.parquet(out)
+    years = {r["year"] for r in back.select("year").distinct().collect()}
+    assert years == {r["y"] for r in windows.selectExpr("year(window_start) AS y").distinct().collect()}
+    cols = ["source", "symbol", "sample_id", "label", "n_ticks"]
+    assert Counter(tuple(r) for r in back.select(*cols).collect()) == \
+        Counter(tuple(r) for r in windows.select(*cols).collect())
+    assert os.path.isdir(os.path.join(out, f"year={min(years)}"))

@@ -84,9 +84,13 @@ def dedup_matches(raw: DataFrame) -> DataFrame:
     return kept.select("seq", "source", "match_id", "symbol", "price", "quantity", "trade_time")
 
 
-def clean_with_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_with_quarantine(raw: DataFrame,
+                          quarantine: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Return ``(trades, quarantine)``.
 
+    ``quarantine`` may be given when it is already stored (it then need not
+    be computed from the raw rows a second time); only its ``source`` is read.
+
     ``trades``: ``seq, source, symbol, ts, price, quantity`` with the symbol
     normalised. ``quarantine``: the rejected files with their row counts.
 
@@ -98,7 +102,8 @@ def clean_with_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     a day file arrives as one unsplittable block; the mark spreads a large
     file over many tasks.
     """
-    quarantine = quarantine_bad_files(raw)
+    if quarantine is None:
+        quarantine = quarantine_bad_files(raw)
     parsed = parse_raw_ticks(raw.repartition("source", "match_id"))
     good = parsed.join(quarantine.select("source"), "source", "left_anti")
     w = Window.partitionBy("source", "match_id").orderBy(F.desc("quantity"), F.asc("seq"))

@@ -69,6 +69,12 @@ def label_time_windows(spark: SparkSession, data_dir: str, width: int = 50,
     return W.label_time_windows(trades(spark, data_dir), width, threshold)
 
 
+def write_windows(windows: DataFrame, path: str) -> None:
+    """Store labelled windows (with their ticks) partitioned by year and contract."""
+    (windows.withColumn("year", F.year("window_start"))
+            .write.mode("overwrite").partitionBy("year", "symbol").parquet(path))
+
+
 def up_trend_windows(spark: SparkSession, data_dir: str, width: int = 50,
                      threshold: float = 5) -> DataFrame:
     """Which windows of each index contract are labelled up-trends."""
