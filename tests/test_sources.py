@@ -12,7 +12,7 @@ import pytest
 
 from tickframe.operators import ticks as T
 from tickframe.operators.trades import round_trips
-from tickframe.plans import market, stores
+from tickframe.plans import market, stores, tradelog
 from tickframe.sources import files
 from tickframe.sources.tables import exchange_ticks, trade_log
 
@@ -51,10 +51,8 @@ def test_raw_day_files_round_trip(spark, data_root, scratch):
 
 def test_round_trip_report_csv_round_trip(spark, data_root, scratch):
     one = round_trips(trade_log(spark, os.path.join(data_root, "sf0.001")))
-    names = {v: k for k, v in files.ROUND_TRIP_COLUMNS.items()}
     out = os.path.join(scratch, "round_trips")
-    files.write_report_csv(one.select("log_name", *[one[c].alias(names[c]) for c in names]), out,
-                           partition_by="log_name", order_by=["log_name", "Trade"])
+    tradelog.write_round_trips(one, out)
     back = files.read_table_csv(spark, out, files.ROUND_TRIP_COLUMNS,
                                 schema="`Trade` long, `Price Difference TWD` decimal(18,2), "
                                        "`Duration (Minutes)` double")
@@ -62,6 +60,8 @@ def test_round_trip_report_csv_round_trip(spark, data_root, scratch):
     a = Counter((r["trade_no"], r["price_diff"], r["duration_minutes"]) for r in one.collect())
     b = Counter((r["trade_no"], r["price_diff"], r["duration_minutes"]) for r in back.collect())
     assert a == b
+    folders = {name for name in os.listdir(out) if name.startswith("log_name=")}
+    assert len(folders) == one.select("log_name").distinct().count()
 
 
 def test_class_folders(spark, scratch):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import trades as T
+from tickframe.sources.files import ROUND_TRIP_COLUMNS, write_report_csv
 from tickframe.sources.tables import trade_log
 
 
@@ -18,6 +19,14 @@ def round_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.round_trips(trade_log(spark, data_dir))
 
 
+def write_round_trips(trips: DataFrame, path: str) -> None:
+    """One header CSV folder per log (``log_name=<log>``), rows by trade number,
+    with the report's column names."""
+    names = {ours: theirs for theirs, ours in ROUND_TRIP_COLUMNS.items()}
+    out = trips.select("log_name", *[trips[c].alias(names[c]) for c in names])
+    write_report_csv(out, path, partition_by="log_name", order_by=["log_name", names["trade_no"]])
+
+
 def round_trip_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log, price-difference and holding-time histograms with every bin."""
     return T.histograms(T.round_trips(trade_log(spark, data_dir)))
