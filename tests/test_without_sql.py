@@ -112,6 +112,16 @@ def test_resize_and_normalize_match_numpy(spark, sf0001):
         np.testing.assert_allclose(out[key], want, rtol=1e-9, atol=1e-9)
 
 
+def test_resized_fields_from_sampled_series_equal_resized_full_fields(spark, sf0001):
+    full = E.resize_field(datasets.angular_field_dataset(spark, sf0001), 24)
+    direct = datasets.resize_field(spark, sf0001, 24)
+    a = {(r["source"], r["sample_id"]): list(r["data"]) for r in full.collect()}
+    b = {(r["source"], r["sample_id"]): list(r["data"]) for r in direct.collect()}
+    assert a and a.keys() == b.keys()
+    for k in a:
+        assert a[k] == b[k], k
+
+
 def test_angular_dataset_planes_match_numpy(spark, sf0001):
     windows = E.encodable_windows(market.trades(spark, sf0001)).select(
         "source", "sample_id", "price", "quantity").toPandas()

@@ -41,22 +41,28 @@ def minmax_normalize(windows: DataFrame) -> DataFrame:
         A.pinned(q, A.minmax(q, F.col("q_lo"), F.col("q_hi"))).alias("quantity_x"))
 
 
+def _angular_inputs(windows: DataFrame) -> DataFrame:
+    """Encodable windows with ``n`` and both channels scaled to [-1, 1]
+    (``price_x``, ``quantity_x``), in one projection of the window rows."""
+    p, q = F.col("price"), F.col("quantity")
+    return windows.where(_angular_ok()).select(
+        *KEYS, F.col("n_ticks").cast("int").alias("n"),
+        A.pinned(p, A.minmax(p, F.col("p_lo"), F.col("p_hi"))).alias("price_x"),
+        A.pinned(q, A.minmax(q, F.col("q_lo"), F.col("q_hi"))).alias("quantity_x"))
+
+
 def _with_angular(windows: DataFrame) -> DataFrame:
-    """Angular fields of the encodable windows: ``price_field``, ``quantity_field``."""
-    x = minmax_normalize(windows.where(_angular_ok())
-                         .select(*KEYS, "window_start", "label", "n_ticks", "price", "quantity",
-                                 "p_lo", "p_hi", "q_lo", "q_hi"))
+    """Angular fields of the encodable windows: ``n``, ``price_field``, ``quantity_field``."""
     px, qx = F.col("price_x"), F.col("quantity_x")
-    return x.select(*KEYS,
-                    A.pinned(px, A.angular_field(px)).alias("price_field"),
-                    A.pinned(qx, A.angular_field(qx)).alias("quantity_field"))
+    return _angular_inputs(windows).select(
+        *KEYS, "n",
+        A.pinned(px, A.angular_field(px)).alias("price_field"),
+        A.pinned(qx, A.angular_field(qx)).alias("quantity_field"))
 
 
 def angular_field(windows: DataFrame) -> DataFrame:
     """Gramian angular summation field per channel of each encodable window."""
-    fields = _with_angular(windows)
-    n = windows.where(_angular_ok()).select(*KEYS, F.col("n_ticks").cast("int").alias("n"))
-    return n.join(fields, KEYS, "inner").select(*KEYS, "n", "price_field", "quantity_field")
+    return _with_angular(windows).select(*KEYS, "n", "price_field", "quantity_field")
 
 
 def _bins(windows: DataFrame) -> DataFrame:
@@ -109,10 +115,9 @@ def _field_dataset(fields: DataFrame, data) -> DataFrame:
                          F.col("n").cast("int").alias("size"), data.alias("data"))
 
 
-def angular_field_dataset(windows: DataFrame, seed: int = 42,
-                          light: DataFrame | None = None) -> DataFrame:
-    """Three-channel angular fields ((G + 1) / 2 per channel, then a zero plane)
-    with exact splits stratified by year and label.
+def angular_splits(windows: DataFrame, seed: int = 42, light: DataFrame | None = None) -> DataFrame:
+    """Exact train / val / test assignment of the angular-encodable windows,
+    stratified by year and label: ``source, sample_id, window_start, label, year, n, split``.
 
     ``light``: the same windows without ticks (``label_time_windows(...,
     with_ticks=False)``); when given, splits are assigned on it, before any
@@ -125,17 +130,45 @@ def angular_field_dataset(windows: DataFrame, seed: int = 42,
         ok = windows.where(_angular_ok())
     keys = ok.select(*KEYS, "window_start", "label", F.year("window_start").alias("year"),
                      F.col("n_ticks").cast("int").alias("n"))
-    assigned = exact_split(keys, ["year", "label"], KEYS, seed)
-    fields = _with_angular(windows)
-    joined = assigned.join(fields, KEYS, "inner")
+    return exact_split(keys, ["year", "label"], KEYS, seed)
+
+
+def _half(c: F.Column) -> F.Column:
+    return F.transform(c, lambda g: (g + F.lit(1.0)) / F.lit(2.0))
 
-    def half(c):
-        return F.transform(c, lambda g: (g + F.lit(1.0)) / F.lit(2.0))
 
-    data = A.stack_channels([half(F.col("price_field")), half(F.col("quantity_field"))], F.col("n"))
+def angular_field_dataset(windows: DataFrame, seed: int = 42,
+                          light: DataFrame | None = None) -> DataFrame:
+    """Three-channel angular fields ((G + 1) / 2 per channel, then a zero plane)
+    with exact splits stratified by year and label (see :func:`angular_splits`).
+    """
+    assigned = angular_splits(windows, seed, light)
+    joined = assigned.join(_with_angular(windows).drop("n"), KEYS, "inner")
+    data = A.stack_channels([_half(F.col("price_field")), _half(F.col("quantity_field"))], F.col("n"))
     return _field_dataset(joined, data)
 
 
+def resized_angular_fields(windows: DataFrame, size: int = 128) -> DataFrame:
+    """Angular fields of the encodable windows at a fixed side ``size``.
+
+    Equal, value for value, to :func:`resize_field` of
+    :func:`angular_field_dataset`, but built from each channel's sampled
+    series, so a window of ``n`` ticks costs ``size * size`` values instead of
+    ``n * n`` (a busy window at the open may hold thousands of ticks).
+    Output: ``source, sample_id, size, data``.
+    """
+    x = _angular_inputs(windows)
+    n = F.col("n")
+    px, qx = F.col("price_x"), F.col("quantity_x")
+    sampled = x.select(*KEYS, A.pinned(px, A.sample_series(px, n, size)).alias("_ps"),
+                       A.pinned(qx, A.sample_series(qx, n, size)).alias("_qs"))
+    ps, qs = F.col("_ps"), F.col("_qs")
+    fields = sampled.select(*KEYS, A.pinned(ps, A.angular_field(ps)).alias("_pf"),
+                            A.pinned(qs, A.angular_field(qs)).alias("_qf"))
+    data = A.stack_channels([_half(F.col("_pf")), _half(F.col("_qf"))], F.lit(size))
+    return fields.select(*KEYS, F.lit(size).alias("size"), data.alias("data"))
+
+
 def markov_field_dataset(windows: DataFrame, seed: int = 42,
                          light: DataFrame | None = None) -> DataFrame:
     """Three-channel Markov fields with exact splits stratified by label.

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import is_up
+from tickframe.operators import encode as E
 from tickframe.operators import metrics as Mx
+from tickframe.operators import windows as W
 from tickframe.operators import models as M
+from tickframe.plans.market import stored_trades
 from tickframe.session import checkpoint_dir
 
 
@@ -23,9 +26,14 @@ def samples_for_training(spark: SparkSession, data_dir: str, dataset: str = "ang
     more, and the encodings behind it are costly to recompute.
     """
     if dataset == "angular":
-        from tickframe.plans.datasets import angular_field_dataset
-        samples = M.field_features(angular_field_dataset(spark, data_dir, seed), size) \
-                   .select("sample_id", "source", "split", "label", "features")
+        # Splits on the light windows; features are the first two planes of
+        # the fields resized to ``size``, built from sampled series.
+        t = stored_trades(spark, data_dir)
+        assigned = E.angular_splits(None, seed, W.label_time_windows(t, with_ticks=False))
+        fields = E.resized_angular_fields(E.encodable_windows(t), size)
+        samples = (assigned.join(fields, E.KEYS, "inner")
+                   .select("sample_id", "source", "split", "label",
+                           F.slice("data", 1, 2 * size * size).alias("features")))
     elif dataset == "sequence":
         from tickframe.plans.sequences import sequence_dataset
         samples = sequence_dataset(spark, data_dir, n, seed) \
