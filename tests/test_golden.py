@@ -330,3 +330,25 @@ def test_precision_of_a_class_never_predicted_is_zero(spark):
     precs = {r["class_index"]: r["precision"] for r in M.precision_by_class(usable).collect()}
     assert precs == {0: 0.5, 1: 0.0}
     assert M.roc_auc(usable).collect()[0]["auc"] == 1.0
+
+
+# Tick blocks --------------------------------------------------------------------
+
+def test_tick_blocks_label_by_next_block_and_drop_the_tail(spark):
+    t0 = dt.datetime(2024, 1, 2, 9, 0, 0)
+    # Block 0 is up (block 1 ends at 106, 6 above 100); block 1 is not (block 2
+    # ends at 109, exactly 5 above 104); block 2 has no successor; the tail is short.
+    ticks = [(1, 0, "100"), (2, 0, "101"), (3, 1, "99"),        # two ticks share a time
+             (4, 2, "104"), (5, 3, "103"), (6, 4, "106"),
+             (7, 5, "100"), (8, 6, "100"), (9, 7, "109"),
+             (10, 8, "90"), (11, 9, "91")]
+    rows = [(seq, "2024/20240102_ch001.tsv", "TXFA4_B4", t0 + dt.timedelta(seconds=s), Decimal(p), 1)
+            for seq, s, p in ticks]
+    # Another contract with one full block only: nothing to label it by.
+    rows += [(20 + i, "2024/20240102_ch001.tsv", "MXFA4", t0, Decimal("5"), 1) for i in range(3)]
+    rows += [(30, "2024/20240102_ch001.tsv", "TEFA4", t0, Decimal("1"), 1)]
+    trades = spark.createDataFrame(rows, TRADE_SCHEMA)
+    got = {r["block_no"]: (r["sample_id"], r["label"], float(r["first_price"]), float(r["last_price"]))
+           for r in B.label_tick_blocks(trades, n=3).collect()}
+    assert got == {0: ("TXFA4_B4_20240102_090002_0", "up_trend", 100.0, 99.0),
+                   1: ("TXFA4_B4_20240102_090005_1", "no_up_trend", 104.0, 106.0)}

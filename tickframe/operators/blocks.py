@@ -10,7 +10,7 @@ successor and is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import NO_UP, UP, format_stamp, has_index_prefix
@@ -42,12 +42,13 @@ def label_tick_blocks(trades: DataFrame, n: int = 7500, threshold: float = 5,
                    F.min_by("price", key).alias("first_price"),
                    F.max_by("price", key).alias("last_price"))
               .where(F.col("n_ticks") == n))
-    # At most (trades of the contract) / n rows per contract: small.
-    w = Window.partitionBy("symbol").orderBy("block_no")
-    nxt = (blocks.withColumn("_next_first", F.lead("first_ts").over(w))
-                 .withColumn("_next_last", F.lead("last_price").over(w))
-                 .withColumn("_next_no", F.lead("block_no").over(w))
-                 .where(F.col("_next_no") == F.col("block_no") + 1))
+    # The successor is block_no + 1 of the same contract: an equi-join on
+    # (symbol, block_no) rather than a window over all blocks of a contract,
+    # which would put a contract holding most trades into one task.
+    successor = blocks.select("symbol", (F.col("block_no") - 1).alias("block_no"),
+                              F.col("first_ts").alias("_next_first"),
+                              F.col("last_price").alias("_next_last"))
+    nxt = blocks.join(successor, BLOCK_KEYS, "inner")
     move = F.col("_next_last") - F.col("first_price")
     return nxt.select(
         "symbol", "block_no",
