@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tickframe.functions.columns import NO_UP, UP, format_stamp, has_index_prefix
 from tickframe.operators.scan import row_number_in_order
 from tickframe.operators.splits import exact_split
-from tickframe.operators.windows import time_order_key
 
 BLOCK_KEYS = ["symbol", "block_no"]
 BLOCK_COLUMNS = ["symbol", "block_no", "sample_id", "first_ts", "last_ts", "n_ticks",
@@ -24,37 +23,44 @@ BLOCK_COLUMNS = ["symbol", "block_no", "sample_id", "first_ts", "last_ts", "n_ti
 
 
 def numbered_ticks(trades: DataFrame, n: int = 7500) -> DataFrame:
-    """Index-futures trades (any symbol length) with their block number."""
+    """Index-futures trades (any symbol length) with their block number and
+    their 1-based position ``tick_no`` inside the block."""
     kept = trades.where(has_index_prefix("symbol")).select("symbol", "ts", "seq", "price", "quantity")
     numbered = row_number_in_order(kept, ["symbol"], ["ts", "seq"], out="_rn")
-    return numbered.withColumn("block_no", F.floor((F.col("_rn") - 1) / F.lit(n)).cast("bigint")) \
-                   .drop("_rn")
+    block = F.floor((F.col("_rn") - 1) / F.lit(n)).cast("bigint")
+    return (numbered.withColumn("block_no", block)
+                    .withColumn("tick_no", (F.col("_rn") - F.col("block_no") * F.lit(n)).cast("int"))
+                    .drop("_rn"))
 
 
 def label_tick_blocks(trades: DataFrame, n: int = 7500, threshold: float = 5,
                       numbered: DataFrame | None = None) -> DataFrame:
-    """One row per labelled full block of ``n`` ticks."""
+    """One row per labelled full block of ``n`` ticks.
+
+    Only each block's edge ticks are read (``tick_no`` 1 and ``n``): two rows
+    per block, so no aggregate runs over the ticks themselves. A block is
+    full when its tick ``n`` exists; its successor is block ``block_no + 1``,
+    matched by an equi-join on ``(symbol, block_no)`` rather than a window
+    over all blocks of a contract (a contract may hold most trades).
+    """
     ticks = numbered if numbered is not None else numbered_ticks(trades, n)
-    key = time_order_key()
-    blocks = (ticks.groupBy(*BLOCK_KEYS)
-              .agg(F.count(F.lit(1)).alias("n_ticks"),
-                   F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-                   F.min_by("price", key).alias("first_price"),
-                   F.max_by("price", key).alias("last_price"))
-              .where(F.col("n_ticks") == n))
-    # The successor is block_no + 1 of the same contract: an equi-join on
-    # (symbol, block_no) rather than a window over all blocks of a contract,
-    # which would put a contract holding most trades into one task.
-    successor = blocks.select("symbol", (F.col("block_no") - 1).alias("block_no"),
-                              F.col("first_ts").alias("_next_first"),
-                              F.col("last_price").alias("_next_last"))
-    nxt = blocks.join(successor, BLOCK_KEYS, "inner")
+    edges = (ticks.where(F.col("tick_no").isin(1, n))
+             .groupBy(*BLOCK_KEYS)
+             .agg(F.max("tick_no").alias("_top"),
+                  F.min_by("ts", "tick_no").alias("first_ts"), F.max_by("ts", "tick_no").alias("last_ts"),
+                  F.min_by("price", "tick_no").alias("first_price"),
+                  F.max_by("price", "tick_no").alias("last_price"))
+             .where(F.col("_top") == n))
+    successor = edges.select("symbol", (F.col("block_no") - 1).alias("block_no"),
+                             F.col("first_ts").alias("_next_first"),
+                             F.col("last_price").alias("_next_last"))
+    nxt = edges.join(successor, BLOCK_KEYS, "inner")
     move = F.col("_next_last") - F.col("first_price")
     return nxt.select(
         "symbol", "block_no",
         F.concat(F.col("symbol"), F.lit("_"), format_stamp("_next_first"), F.lit("_"),
                  F.col("block_no").cast("string")).alias("sample_id"),
-        "first_ts", "last_ts", "n_ticks", "first_price", "last_price",
+        "first_ts", "last_ts", F.lit(n).cast("bigint").alias("n_ticks"), "first_price", "last_price",
         F.when(move > F.lit(threshold), F.lit(UP)).otherwise(F.lit(NO_UP)).alias("label"))
 
 
