@@ -17,7 +17,7 @@ from tickframe.operators import trades as TR
 from tickframe.operators import windows as W
 from tickframe.sources.tables import exchange_ticks, model_scores, sample_outcomes, trade_log, trade_signals
 from tickframe.streaming import jobs as J
-from tickframe.streaming.batches import run_to_end
+from tickframe.streaming.batches import read_batches, run_to_end, write_batch
 
 
 @pytest.fixture()
@@ -112,3 +112,18 @@ def test_profit_and_run_metrics_streams(spark, sf, folders):
     for k, (n, auc) in want.items():
         assert got[k][0] == n
         assert (got[k][1] is None and auc is None) or abs(got[k][1] - auc) < 1e-12
+
+
+def test_half_written_batches_are_ignored_and_replays_skipped(spark, folders):
+    _, out, _ = folders
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    assert write_batch(rows, out, 0)
+    assert not write_batch(rows, out, 0)
+    # A try that died before its commit: a part file without the commit marker.
+    spark.createDataFrame([(9, "z")], "k long, v string").write.parquet(f"{out}/batch_id=1/attempt=0-died")
+    os.remove(f"{out}/batch_id=1/attempt=0-died/_SUCCESS")
+    got = sorted((r["k"], r["batch_id"]) for r in read_batches(spark, out, "k long, v string").collect())
+    assert got == [(1, 0), (2, 0)]
+    assert write_batch(spark.createDataFrame([(3, "c")], "k long, v string"), out, 1)
+    got = sorted((r["k"], r["batch_id"]) for r in read_batches(spark, out, "k long, v string").collect())
+    assert got == [(1, 0), (2, 0), (3, 1)]

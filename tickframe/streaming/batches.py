@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,29 +11,52 @@ from pyspark.sql import functions as F
 from tickframe.sources import store
 
 
+def _first_committed(spark: SparkSession, batch_dir) -> str | None:
+    """The first attempt folder under one batch folder whose commit finished."""
+    fs, _, jvm = store._fs(spark, str(batch_dir))
+    attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch_dir)
+                      if a.isDirectory() and a.getPath().getName().startswith("attempt="))
+    done = [a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{a}/_SUCCESS"))]
+    return done[0] if done else None
+
+
+def _committed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """The first committed attempt folder of each batch under ``path``."""
+    fs, root, _ = store._fs(spark, path)
+    if not fs.exists(root):
+        return []
+    found = (_first_committed(spark, b.getPath()) for b in fs.listStatus(root)
+             if b.isDirectory() and b.getPath().getName().startswith("batch_id="))
+    return [a for a in found if a]
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> bool:
     """Write one micro-batch's rows under ``path/batch_id=N`` unless already committed.
 
-    Returns False when the batch had been written before (a replay).
+    Each try writes a fresh ``attempt=<id>`` folder; a try counts once Spark's
+    job commit has written its ``_SUCCESS`` marker. A batch replayed after a
+    failure is skipped when a try committed, and otherwise written again
+    beside any half-written try, which readers ignore. Returns False on a
+    skipped replay.
     """
     target = f"{path}/batch_id={batch_id}"
     spark = df.sparkSession
-    if store.exists(spark, f"{target}/_SUCCESS"):
+    fs, target_path, _ = store._fs(spark, target)
+    if fs.exists(target_path) and _first_committed(spark, target_path):
         return False
-    df.write.mode("append").parquet(target)
+    df.write.parquet(f"{target}/attempt={uuid.uuid4().hex}")
     return True
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All committed batches of an output folder, with their ``batch_id``.
 
-    Only folders whose write committed are read.
+    Only one committed try of each batch is read.
     """
-    fs_ok = store.exists(spark, path)
-    if not fs_ok:
+    attempts = _committed_attempts(spark, path)
+    if not attempts:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
-    df = spark.read.schema(schema).option("recursiveFileLookup", True) \
-        .option("pathGlobFilter", "*.parquet").parquet(path)
+    df = spark.read.schema(schema).parquet(*attempts)
     batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch_id=([0-9]+)/", 1).cast("bigint")
     return df.withColumn("batch_id", batch)
 
