@@ -352,3 +352,12 @@ def test_tick_blocks_label_by_next_block_and_drop_the_tail(spark):
            for r in B.label_tick_blocks(trades, n=3).collect()}
     assert got == {0: ("TXFA4_B4_20240102_090002_0", "up_trend", 100.0, 99.0),
                    1: ("TXFA4_B4_20240102_090005_1", "no_up_trend", 104.0, 106.0)}
+
+
+def test_forward_outcomes_and_gaps(spark):
+    trades = _trades(spark, [((8, 45, 0), "100"), ((8, 45, 49), "101"), ((8, 45, 50), "106"),
+                             ((8, 46, 40), "111"), ((8, 48, 20), "200")])
+    points = {r["sample_id"]: float(r["if_trade"]) for r in W.forward_outcomes(trades).collect()}
+    assert points == {"TXFA4_20240102_084550": 5.0, "TXFA4_20240102_084640": 5.0}
+    gaps = {r["sample_id"]: r["gap_seconds"] for r in W.label_next_observed(trades).collect()}
+    assert gaps == {"TXFA4_20240102_084550": 0, "TXFA4_20240102_084640": 0, "TXFA4_20240102_084820": 50}
