@@ -22,6 +22,7 @@ ROWS_PER_CLASS = 4000
 #: Words and word beginnings that the model weighs, those that tell the classes apart best.
 FEATURES = 1000
 BEGINNINGS = (4, 5, 6)
+SURE_LOG_ODDS = 1.0
 #: Words that a task remembers, which bounds its memory.
 WORDS_KEPT = 400_000
 
@@ -111,9 +112,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
     if not size.get(0) or not size.get(1):
         return ToxicityModel(costs, {}, 30.0 if size.get(1) else -30.0)
     each = rows.select("row", "toxic", F.explode("features").alias("feature"))
-    share = F.sum("toxic") / size[1] - F.sum(1 - F.col("toxic")) / size[0]
-    chosen = [r["feature"] for r in each.groupBy("feature").agg(share.alias("gain"), F.count(F.lit(1)).alias("rows"))
-              .where("gain > 0 AND rows > 1").orderBy(F.desc("gain"), "feature").limit(FEATURES).collect()]
+    counts = each.groupBy("feature").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    # The log odds ratio less twice its standard error: what a feature surely tells.
+    bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
+    sure = F.log(bad / (size[1] + 1)) - F.log(good / (size[0] + 1)) - 2 * F.sqrt(1 / bad + 1 / good)
+    chosen = [r["feature"] for r in counts.where(sure > SURE_LOG_ODDS).orderBy(F.desc("bad"), "feature").limit(FEATURES).collect()]
     place = {f: i for i, f in enumerate(chosen)}
     held = rows.select("toxic", F.array_intersect("features", F.lit(chosen) if chosen else F.array().cast("array<string>")).alias("held")).collect()
     weights, bias = fit_weights([[place[f] for f in r["held"]] for r in held], np.array([r["toxic"] for r in held], np.float32), len(chosen))
