@@ -306,8 +306,8 @@ def test_auc_and_losses(spark):
     loss = M.weighted_cross_entropy(usable).collect()[0]
     assert math.isclose(loss["loss"], 0.462879, abs_tol=1e-6)
     assert math.isclose(loss["weighted_loss"], 0.491647, abs_tol=1e-6)
-    for exact_below in (0, 1000):
-        approx = M.approx_auc(usable, bins=1000, exact_below=exact_below).collect()[0]["auc"]
+    for bins in (1, 4, 1000):
+        approx = M.approx_auc(usable, bins=bins).collect()[0]["auc"]
         assert math.isclose(approx, 5 / 6, abs_tol=1e-9)
 
 

@@ -52,10 +52,10 @@ def test_binned_auc_on_large_groups(spark, sf001):
     keys = ["model_family", "split"]
     exact = {(r["model_family"], r["split"]): r["auc"] for r in M.roc_auc(usable, keys).collect()}
     binned = {(r["model_family"], r["split"]): r["auc"]
-              for r in M.approx_auc(usable, keys=keys, exact_below=0).collect()}
+              for r in M.approx_auc(usable, bins=50, keys=keys).collect()}
     assert exact.keys() == binned.keys()
     for k, v in exact.items():
-        assert abs(v - binned[k]) <= 0.005, k
+        assert abs(v - binned[k]) <= 1e-9, k
 
 
 def test_approx_distinct_samples(spark, sf001):

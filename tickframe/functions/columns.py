@@ -55,9 +55,17 @@ def parse_tick_time(date_col: str | Column, time_col: str | Column) -> Column:
     other text, gives NULL.
     """
     d, t = col_(date_col), col_(time_col)
-    parsed = F.try_to_timestamp(F.concat_ws(" ", d, t), F.lit("yyyyMMdd H:mm:ss.SSSSSS"))
     ok = d.rlike(TICK_DATE_PATTERN) & t.rlike(TICK_TIME_PATTERN)
-    return F.when(ok, parsed.cast("timestamp_ntz"))
+    return F.when(ok, _wall_time(d, t))
+
+
+def _wall_time(date: Column, time: Column) -> Column:
+    """Timestamp without a zone from ``yyyyMMdd`` and a clock time.
+
+    The text never becomes an instant of the session's zone, in which times at a clock change do not exist.
+    """
+    day = F.concat_ws("-", F.substring(date, 1, 4), F.substring(date, 5, 2), F.substring(date, 7, 2))
+    return F.concat_ws(" ", day, time).try_cast("timestamp_ntz")
 
 
 def normalize_symbol(c: str | Column) -> Column:
@@ -84,7 +92,8 @@ def keep_for_windows(symbol: str | Column, max_length: int | None = 5,
 
 
 def format_stamp(ts: str | Column) -> Column:
-    return F.date_format(col_(ts), "yyyyMMdd_HHmmss")
+    """``yyyyMMdd_HHmmss`` of a timestamp, as its wall clock shows it."""
+    return F.translate(F.substring(col_(ts).cast("string"), 1, 19), " -:", "_")
 
 
 def sample_id(symbol: str | Column, stamp_ts: str | Column) -> Column:
@@ -106,13 +115,15 @@ def name_time(stem: str | Column) -> Column:
     """Window time encoded in a sample name's suffix, NULL when absent."""
     s = col_(stem)
     suffix = F.regexp_extract(s, SAMPLE_NAME_PATTERN, 2)
-    return F.when(s.rlike(SAMPLE_NAME_PATTERN),
-                  F.try_to_timestamp(suffix, F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz"))
+    clock = F.concat_ws(":", F.substring(suffix, 10, 2), F.substring(suffix, 12, 2), F.substring(suffix, 14, 2))
+    return F.when(s.rlike(SAMPLE_NAME_PATTERN), _wall_time(suffix, clock))
 
 
 def parse_log_time(c: str | Column, formats=LOG_TIME_FORMATS) -> Column:
     """Lenient trade-log time: the first layout that reads, else NULL."""
-    return F.coalesce(*[F.try_to_timestamp(col_(c), F.lit(f)) for f in formats]).cast("timestamp_ntz")
+    text = col_(c)
+    return F.coalesce(*[F.when(F.try_to_timestamp(text, F.lit(f)).isNotNull(), F.to_timestamp_ntz(text, F.lit(f)))
+                        for f in formats])
 
 
 def trade_side(type_col: str | Column) -> Column:

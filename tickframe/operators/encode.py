@@ -169,6 +169,24 @@ def resized_angular_fields(windows: DataFrame, size: int = 128) -> DataFrame:
     return fields.select(*KEYS, F.lit(size).alias("size"), data.alias("data"))
 
 
+def averaged_angular_fields(windows: DataFrame, size: int) -> DataFrame:
+    """Angular fields of the encodable windows, averaged over ``size`` x ``size`` equal areas.
+
+    The mean of an area of the field equals the field of the means of ``x`` and of
+    ``sqrt(1 - x^2)`` over its two stretches of ticks, so every tick counts and no ``n * n``
+    field is built. Output: ``source, sample_id, size, data`` as in :func:`resized_angular_fields`.
+    """
+    x = _angular_inputs(windows)
+    px, qx = F.col("price_x"), F.col("quantity_x")
+    means = x.select(*KEYS, A.pinned(px, A.stretch_means(px, F.col("n"), size)).alias("_pm"),
+                     A.pinned(qx, A.stretch_means(qx, F.col("n"), size)).alias("_qm"))
+    pm, qm = F.col("_pm"), F.col("_qm")
+    fields = means.select(*KEYS, A.pinned(pm, A.field_of_pairs(pm)).alias("_pf"),
+                          A.pinned(qm, A.field_of_pairs(qm)).alias("_qf"))
+    data = A.stack_channels([_half(F.col("_pf")), _half(F.col("_qf"))], F.lit(size))
+    return fields.select(*KEYS, F.lit(size).alias("size"), data.alias("data"))
+
+
 def markov_field_dataset(windows: DataFrame, seed: int = 42,
                          light: DataFrame | None = None) -> DataFrame:
     """Three-channel Markov fields with exact splits stratified by label.
@@ -208,7 +226,10 @@ def standardize_sample(windows: DataFrame) -> DataFrame:
     def var(v, m):
         return A.mean_of(F.transform(v, lambda x: (x - m) * (x - m)))
 
-    sds = means.select("*", F.sqrt(A.pinned(p, var(p, pm))).alias("_ps"),
-                       F.sqrt(A.pinned(q, var(q, qm))).alias("_qs"))
+    def deviation(v, m):
+        # Rounding may leave a tiny deviation on a constant channel, so its bounds decide.
+        return F.when(F.array_min(v) < F.array_max(v), F.sqrt(A.pinned(v, var(v, m)))).otherwise(0.0)
+
+    sds = means.select("*", deviation(p, pm).alias("_ps"), deviation(q, qm).alias("_qs"))
     feats = F.concat(A.zscore(p, pm, F.col("_ps")), A.zscore(q, qm, F.col("_qs")))
     return sds.select(*KEYS, feats.cast("array<float>").alias("features"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import argmax2, cross_entropy2, is_up, p_up
@@ -136,24 +136,19 @@ def roc_auc(usable: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     return auc_table(score_cells(usable, keys), keys)
 
 
-def approx_auc(usable: DataFrame, bins: int = 200_000, keys: Sequence[str] = GROUP,
-               exact_below: int = 1_000_000) -> DataFrame:
-    """ROC AUC from ``bins`` equal-width probability bins; counts stay exact.
+def approx_auc(usable: DataFrame, bins: int = 200_000, keys: Sequence[str] = GROUP) -> DataFrame:
+    """ROC AUC that ranks only the rows whose order matters.
 
-    Pairs falling into one bin count one half, so the error is at most half
-    the share of positive-negative pairs that share a bin. Groups of at most
-    ``exact_below`` rows keep their exact scores: there binning saves nothing,
-    and in a small group a single pair of probabilities that differ only by
-    rounding (equal logit differences reached from different logits) would
-    move the result by more than the stated tolerance. Group sizes come from
-    a per-group count (one row per group) joined back.
+    Rows are counted per distinct score, and scores are binned. A bin that holds one class
+    counts as a single score; inside a bin with both classes the scores keep their order. So
+    the global ranking sees few rows, and no pair of classes is tied by binning, at any size.
     """
     keys = list(keys)
-    sizes = usable.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gn"))
-    sized = _null_safe_join(usable, sizes, keys)
-    binned = F.least(F.floor(F.col("p_up") * F.lit(bins)), F.lit(bins - 1)) / F.lit(float(bins))
-    score = F.when(F.col("_gn") <= F.lit(exact_below), F.col("p_up")).otherwise(binned)
-    return auc_table(score_cells(sized, keys, score=score), keys)
+    cells = score_cells(usable, keys).withColumn("_bin", F.least(F.floor(F.col("score") * F.lit(bins)), F.lit(bins - 1)))
+    same_bin = Window.partitionBy(*keys, "_bin")
+    mixed = (F.sum("pos").over(same_bin) > 0) & (F.sum("neg").over(same_bin) > 0)
+    score = F.when(F.col("_mixed"), F.col("score")).otherwise((F.col("_bin") + 0.5) / F.lit(float(bins)))
+    return auc_table(cells.withColumn("_mixed", mixed).withColumn("score", score), keys)
 
 
 def weighted_cross_entropy(usable: DataFrame, weight: float = 4.0,

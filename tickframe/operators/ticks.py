@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.sources.interim import stored
 from tickframe.functions.columns import (normalize_symbol, parse_price, parse_quantity,
                                          parse_tick_time)
 
@@ -94,18 +95,17 @@ def clean_with_quarantine(raw: DataFrame,
     ``trades``: ``seq, source, symbol, ts, price, quantity`` with the symbol
     normalised. ``quarantine``: the rejected files with their row counts.
 
-    Plan: the per-file rule counts are a hash aggregate combined map-side,
-    so its shuffle holds one row per file and task; its result (one row per
-    rejected file) is broadcast by the adaptive planner once measured. Raw
-    rows are hash-partitioned once by ``(source, match_id)`` *before* they
+    Plan: the list of rejected files is stored first, so the planner knows
+    how small it is and drops their rows straight after the scan. The rest
+    are hash-partitioned once, by ``(source, match_id)`` and *before* they
     are parsed, so parsing and the top-1 per mark run in parallel even when
     a day file arrives as one unsplittable block; the mark spreads a large
     file over many tasks.
     """
     if quarantine is None:
-        quarantine = quarantine_bad_files(raw)
-    parsed = parse_raw_ticks(raw.repartition("source", "match_id"))
-    good = parsed.join(quarantine.select("source"), "source", "left_anti")
+        quarantine = stored(quarantine_bad_files(raw))
+    good = parse_raw_ticks(raw.join(quarantine.select("source"), "source", "left_anti")
+                           .repartition("source", "match_id"))
     w = Window.partitionBy("source", "match_id").orderBy(F.desc("quantity"), F.asc("seq"))
     kept = good.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     trades = kept.select("seq", "source", normalize_symbol("symbol").alias("symbol"),

@@ -27,10 +27,10 @@ def samples_for_training(spark: SparkSession, data_dir: str, dataset: str = "ang
     """
     if dataset == "angular":
         # Splits on the light windows; features are the first two planes of
-        # the fields resized to ``size``, built from sampled series.
+        # the fields averaged over ``size`` x ``size`` equal areas.
         t = stored_trades(spark, data_dir)
         assigned = E.angular_splits(None, seed, W.label_time_windows(t, with_ticks=False))
-        fields = E.resized_angular_fields(E.encodable_windows(t), size)
+        fields = E.averaged_angular_fields(E.encodable_windows(t), size)
         samples = (assigned.join(fields, E.KEYS, "inner")
                    .select("sample_id", "source", "split", "label",
                            F.slice("data", 1, 2 * size * size).alias("features")))
