@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.tokens import texts_as_bytes
+from tickframe.llm.tokens import slices, texts_as_bytes
 
 #: Letters that signs commonly stand for.
 LOOKALIKES = {
@@ -50,7 +50,7 @@ def character_model(docs: DataFrame) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, found = symbol_table(), np.zeros(SYMBOLS ** 3, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column("text").to_pylist():
                 codes = np.frombuffer(f"  {text.decode()} ".encode("utf-32-le"), "<u4")
                 s = table[np.minimum(codes, 0x250)]

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.tables import read_table, stored
-from tickframe.llm.tokens import texts_as_bytes, tokenizer_path, type_of, word_coder
+from tickframe.llm.tables import read_table
+from tickframe.llm.tokens import slices, texts_as_bytes, tokenizer_path, type_of, word_coder
+from tickframe.sources.interim import stored
 
 #: Lengths are summed in ranges of so many first, so that no window runs over all of them.
 RANGE = 4096
@@ -21,7 +22,7 @@ def token_lengths(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_coder(path)
-        for batch in batches:
+        for batch in slices(batches):
             found = [len(ids) // 4 for ids in coder.encode(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], names=["doc_id", "tokens"])
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh64_intdigest
 
 from tickframe.llm.tables import read_table
-from tickframe.llm.tokens import texts_as_bytes, type_of
+from tickframe.llm.tokens import slices, texts_as_bytes, type_of
 
 #: Common notices by SPDX identifier, as they stand in files.
 NOTICES = (
@@ -119,7 +119,7 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = NoticeIndex([text for _, text in notices])
-        for batch in batches:
+        for batch in slices(batches):
             rows, found = [], []
 
             def search(first: int, texts: list[bytes], held: list[list[int]], rows: list = rows, found: list = found) -> None:

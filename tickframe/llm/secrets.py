@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.tables import read_table
-from tickframe.llm.tokens import texts_as_bytes, type_of
+from tickframe.llm.tokens import slices, texts_as_bytes, type_of
 
 ASSIGNED = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
@@ -261,7 +261,7 @@ def draw_lessons(docs: DataFrame, texts: int = LESSON_TEXTS) -> list[Lesson]:
     taught = texts_as_bytes(docs.join(picks, F.col("doc_id") == F.col("pick")), "doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [lesson for text in batch.column("text").to_pylist() for lesson in lessons(text)]
             words, tags, share = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.binary())), pa.array(tags, pa.list_(pa.int32())),
@@ -283,7 +283,7 @@ def find_secrets(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Tagger(*learned)
-        for batch in batches:
+        for batch in slices(batches):
             found = [[dict(zip(("start", "end", "kind"), s, strict=True)) for s in find_in_text(t, own)] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, spans)], names=["doc_id", "secrets"])
 

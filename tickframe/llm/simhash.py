@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tickframe.llm.components import connected_components
-from tickframe.llm.tables import read_table, stored
-from tickframe.llm.tokens import texts_as_bytes, type_of
+from tickframe.llm.tables import read_table
+from tickframe.llm.tokens import slices, texts_as_bytes, type_of
+from tickframe.sources.interim import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -38,7 +39,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit number."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = np.array([fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], names=["doc_id", "bits"])
 

@@ -1,36 +1,9 @@
-"""Reading the corpus tables, and storing intermediate results where all executors see them."""
+"""Reading the corpus tables."""
 
 from __future__ import annotations
 
-import atexit
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.session import checkpoint_dir
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the cluster's shared checkpoint folder and read it back.
-
-    This cuts the lineage, so lost executors cost nothing that was stored, and gives the
-    planner the table's real size: it broadcasts a side of a join only when that is small.
-    The files are deleted when the program ends.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    atexit.register(_delete, spark, path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    context = spark.sparkContext
-    if context._jsc is None:  # the session was stopped before the program ended
-        return
-    target = context._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)

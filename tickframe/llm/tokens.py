@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: A task forgets its words beyond this number, which bounds its memory.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 250_000
 #: Lower-case letters that no normaliser changes, with at most one full stop or comma.
 PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
 WORD_END = "</w>"
@@ -124,6 +124,12 @@ def texts_as_bytes(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few texts and results at a time."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def token_pieces(docs: DataFrame, limit: int, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
     """Cut each document's ids, closed by ``end_id``, into pieces of at most ``limit`` ids.
 
@@ -136,7 +142,7 @@ def token_pieces(docs: DataFrame, limit: int, tokenizer: str | None = None, end_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_coder(path)
-        for batch in batches:
+        for batch in slices(batches):
             rows, piece, start, ids = [], [], [], []
             for row, text in enumerate(coder.encode(batch.column("text").to_pylist())):
                 text += end

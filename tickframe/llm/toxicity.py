@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.deobfuscation import Restorer, character_model
-from tickframe.llm.tables import read_table, stored
-from tickframe.llm.tokens import texts_as_bytes, type_of
+from tickframe.llm.tables import read_table
+from tickframe.llm.tokens import slices, texts_as_bytes, type_of
+from tickframe.sources.interim import stored
 
 #: Labelled documents of each class that the model is fitted on, drawn by a hash of their ids.
 ROWS_PER_CLASS = 4000
@@ -24,7 +25,7 @@ FEATURES = 1000
 BEGINNINGS = (4, 5, 6)
 SURE_LOG_ODDS = 1.0
 #: Words that a task remembers, which bounds its memory.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 250_000
 
 
 def features_of(word: str) -> list[str]:
@@ -102,7 +103,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, known = Restorer(costs), {}
-        for batch in batches:
+        for batch in slices(batches):
             found = [sorted(features_in(text or "", restorer, known)) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("toxic"), pa.array(found, pa.list_(pa.string()))],
                                              names=["row", "toxic", "features"])
@@ -127,7 +128,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) of every whole text, empty ones too."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, known, weights = Restorer(model.costs), {}, model.weights
-        for batch in batches:
+        for batch in slices(batches):
             sums = []
             for text in batch.column("text").to_pylist():
                 sums.append(model.bias + sum(map(weights.__getitem__, features_in(text.decode(), restorer, known, weights))))
