@@ -14,7 +14,7 @@ def _toward_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     With ``both_ways`` larger neighbours move, otherwise the node and its smaller ones. Minima are
     aggregated before the shuffle and joined back, so a hub's links may be split over tasks.
     """
-    pairs = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low"))) if both_ways else links
+    pairs = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low"))) if both_ways else links
     smallest = pairs.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")).withColumn("least", F.least("least", "node"))
     met = pairs.join(smallest, F.col("high") == F.col("node"))
     if both_ways:

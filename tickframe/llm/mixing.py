@@ -90,12 +90,12 @@ def draw_slices(slices: DataFrame, passes: int = 4) -> DataFrame:
     running = source.orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = slices.select("source", "slice", "words", "gap", F.lit(False).alias("taken"))
     for _ in range(passes):
-        fits = ~F.col("taken") & (F.col("words") <= F.col("gap"))
+        fits = ~F.col("taken") & F.col("words").between(1, F.col("gap"))
         state = state.withColumn("fits", fits).withColumn("sum", F.sum(F.when(F.col("fits"), F.col("words"))).over(running))
         state = state.withColumn("new", F.col("fits") & (F.col("sum") <= F.col("gap")))
         state = state.select("source", "slice", "words", (F.col("taken") | F.col("new")).alias("taken"),
                              (F.col("gap") - F.coalesce(F.sum(F.when(F.col("new"), F.col("words"))).over(source), F.lit(0))).alias("gap"))
-    least = F.min(F.when(~F.col("taken"), F.struct("words", "slice"))).over(source)
+    least = F.min(F.when(~F.col("taken") & (F.col("words") > 0), F.struct("words", "slice"))).over(source)
     nearer = (F.col("least.slice") == F.col("slice")) & (F.col("words") < 2 * F.col("gap"))
     taken = state.withColumn("least", least).where(F.col("taken") | F.coalesce(nearer, F.lit(False)))
     bits = taken.groupBy("source", F.expr("slice div 64").alias("part")).agg(F.expr("bit_or(shiftleft(1L, slice % 64))").alias("bits"))

@@ -69,7 +69,7 @@ def anchors(bits: str) -> Column:
 
 def linked_to_first(found: np.ndarray, max_bits: int) -> np.ndarray:
     """For each fingerprint of one anchor, the first one it reaches in steps of at most ``max_bits``."""
-    near = np.bitwise_count(found[:, None] ^ found[None, :]) <= max_bits
+    near = np.bitwise_count((found[:, None] ^ found[None, :]).view(np.uint64)) <= max_bits
     first = np.arange(len(found))
     while True:
         least = np.where(near, first[None, :], len(found)).min(1)
