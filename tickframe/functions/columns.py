@@ -6,6 +6,8 @@ whole-stage code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -163,17 +165,20 @@ def argmax2(logits: str | Column) -> Column:
 
 @F.pandas_udf(DoubleType())
 def _logistic_of_difference(a: pd.Series, b: pd.Series) -> pd.Series:
-    return 1.0 / (1.0 + np.exp(a - b))
+    # The C library's exp, once per distinct difference: NumPy's vectorised one differs between processors.
+    differences, place = np.unique((a - b).to_numpy(), return_inverse=True)
+    powers = [math.exp(d) if d < 709 else math.inf for d in differences.tolist()]
+    return pd.Series((1.0 / (1.0 + np.array(powers, dtype=float)))[place])
 
 
 def p_up(logits: str | Column) -> Column:
     """Softmax probability of class 1: 1 / (1 + exp(z0 - z1)).
 
-    Evaluated with NumPy in Arrow batches rather than with Spark's ``exp``:
+    Evaluated in Arrow batches rather than with Spark's ``exp``:
     the JVM's ``exp`` differs from the C library's in the last bit for a few
     per cent of inputs, and probabilities feed tie-aware metrics (AUC counts
-    equal scores as half), so they must equal the values NumPy, pandas or
-    DuckDB give for the same logits.
+    equal scores as half), so they must equal the values that the C library
+    gives, as DuckDB and plain Python do.
     """
     z = col_(logits)
     return _logistic_of_difference(z.getItem(0), z.getItem(1))
