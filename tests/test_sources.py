@@ -10,9 +10,14 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from tickframe.operators import ticks as T
+from tickframe.operators.profit import profit_report
+from tickframe.operators.samples import regroup_sample_rows, sample_file_rows
+from tickframe.operators.ticks import QUARANTINE_COLUMNS
 from tickframe.operators.trades import round_trips
-from tickframe.plans import market, stores, tradelog
+from tickframe.plans import market, scoring, stores, tradelog
 from tickframe.sources import files
 from tickframe.sources.tables import exchange_ticks, trade_log
 
@@ -91,17 +96,79 @@ def test_field_image_listing(spark, scratch):
                    ("test", "no_up_trend", "TXFA4_20240102_091000", 21)}
 
 
-def test_clean_day_files_stores_trades_and_quarantine(spark, data_root, scratch):
+def test_day_files_are_added_load_by_load(spark, data_root, scratch):
     sf = os.path.join(data_root, "sf0.001")
-    raw_root = os.path.join(scratch, "raw")
-    _write_day_files(exchange_ticks(spark, sf).toPandas().sort_values("seq"), raw_root)
-    trades_path, q_path = stores.clean_day_files(spark, raw_root, os.path.join(scratch, "trades"),
-                                                 os.path.join(scratch, "quarantine"))
-    assert _trade_key(spark.read.parquet(trades_path).collect()) == \
+    table = exchange_ticks(spark, sf).toPandas().sort_values("seq")
+    sources = sorted(table["source"].unique())
+    store = os.path.join(scratch, "store")
+    for load, part in enumerate((sources[::2], sources[1::2], sources[:3])):  # the last load repeats three files
+        raw_root = os.path.join(scratch, f"raw{load}")
+        _write_day_files(table[table["source"].isin(part)], raw_root)
+        stores.load_day_files(spark, files.read_raw_day_files(spark, raw_root), store)
+    assert _trade_key(stores.read_trades(spark, store).collect()) == \
         _trade_key(market.clean_exchange_ticks(spark, sf).collect())
-    got = {tuple(r) for r in spark.read.parquet(q_path).collect()}
     want = {tuple(r) for r in market.quarantine_bad_files(spark, sf).collect()}
-    assert got == want and len(got) > 0
+    got = stores.read_files(spark, store)
+    assert {tuple(r) for r in got.where("bad_rows > 0").select(QUARANTINE_COLUMNS).collect()} == want and want
+    assert {r["source"]: r["load_no"] for r in got.collect()} == {s: 1 + i % 2 for i, s in enumerate(sources)}
+
+
+def test_a_reload_replaces_only_its_files(spark, data_root, scratch):
+    raw = exchange_ticks(spark, os.path.join(data_root, "sf0.001"))
+    stores.load_day_files(spark, raw, scratch + "/store")
+    before = _trade_key(stores.read_trades(spark, scratch + "/store").collect())
+    source = min(s for s, *_ in before)
+    broken = raw.where(raw["source"] == source).withColumn("price", F.lit("made up for the test"))
+    stores.load_day_files(spark, broken, scratch + "/store")
+    after = _trade_key(stores.read_trades(spark, scratch + "/store").collect())
+    assert after == Counter({k: n for k, n in before.items() if k[0] != source})
+
+
+def test_signal_files_feed_the_profit_report(spark, scratch):
+    rows = [(f"run {i % 3}", f"TXF{'aB-_'[i % 4]}{i * 7919 % 30_000}", "Do action" if i % 5 else "No Action", i) for i in range(30_000)]
+    rows += [("run 0", "TXFdouble", "No Action", 2), ("run 0", "TXFdouble", "Do action", 1), ("run 1", ' "quoted, name" ', "Do action", 3)]
+    signals = spark.createDataFrame(rows, "run_name string, sample_id string, action string, score_id long")
+    scoring.write_signal_files(signals.repartition(7), scratch + "/signals", ties="score_id")
+    for run in range(3):
+        folder = f"{scratch}/signals/run_name=run {run}"
+        names = [n for n in os.listdir(folder) if n.endswith(".csv")]
+        with open(os.path.join(folder, names[0]), encoding="utf-8") as file:
+            assert len(names) == 1 and file.readline() == "Futures's ID _ Timestamp,Prediction\n"
+    back = files.read_signal_files(spark, scratch + "/signals")
+    want = [(f"run {run}", i + 1, name, action) for run in range(3)
+            for i, (name, _, action) in enumerate(sorted((s + ".csv", k, a) for r, s, a, k in rows if r == f"run {run}"))]
+    assert sorted(map(tuple, back.collect())) == want
+    outcomes = spark.createDataFrame([(s, 1.0) for s in {r[1] for r in rows}], "sample_name string, if_trade double")
+    report = {r["run_name"]: r["n_trades"] for r in profit_report(back, outcomes).collect()}
+    assert report == {f"run {run}": len({s for r, s, a, _ in rows if r == f"run {run}" and a == "Do action" and s.startswith("TXF")}) for run in range(3)}
+
+
+def test_lines_of_a_split_file_are_numbered_as_they_stand(spark, scratch):
+    pd.DataFrame({"Trade #": range(5000), "Type": " Entry Long", "Date/Time": "2024/01/02 09:30", "Price TWD": 1.5}).to_csv(scratch + "/my log.csv", index=False)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        log = files.read_trade_logs(spark, scratch)
+        got = log.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {(r["row_id"], r["log_name"], r["trade_no"], r["type"]) for r in got} == {(i + 1, "my log", i, " Entry Long") for i in range(5000)}
+
+
+def test_samples_with_one_name_keep_a_file_each(spark, data_root, scratch):
+    windows = market.label_time_windows(spark, os.path.join(data_root, "sf0.001"))
+    files.write_sample_files(sample_file_rows(windows), scratch + "/samples")
+    found = [f for _, _, names in os.walk(scratch + "/samples") for f in names if f.endswith(".csv")]
+    assert len(found) == windows.count() > windows.select("sample_id").distinct().count()
+    columns = ["source", "sample_id", "symbol", "label", "n_ticks", "ticks"]
+    back = regroup_sample_rows(files.read_sample_files(spark, scratch + "/samples")).select(columns)
+    ticks = F.transform("ticks", lambda t: F.struct(t["ts"], t["price"], t["quantity"]))
+    same = windows.withColumn("ticks", ticks).select(columns)
+    assert sorted(map(str, (tuple(map(tuple_of, r)) for r in back.collect()))) == sorted(map(str, (tuple(map(tuple_of, r)) for r in same.collect())))
+
+
+def tuple_of(value):
+    return [tuple(v) for v in value] if isinstance(value, list) else value
 
 
 def test_windows_stored_by_year_and_contract(spark, data_root, scratch):

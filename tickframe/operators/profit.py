@@ -22,8 +22,9 @@ MONEY = "decimal(38,4)"
 
 
 def kept_signals(signals: DataFrame, prefix: str = "TXF", action: str = DO_ACTION) -> DataFrame:
-    """Distinct ``(run_name, sample_name)`` of traded signals, names without '.png'."""
-    named = signals.select("run_name", strip_png("sample_name").alias("sample_name"), "prediction")
+    """Distinct ``(run_name, sample_name)`` of traded signals, names without '.png' or '.csv'."""
+    stem = F.regexp_replace("sample_name", r"\.(png|csv)$", "")
+    named = signals.select("run_name", stem.alias("sample_name"), "prediction")
     return (named.where((F.col("prediction") == action) & F.col("sample_name").startswith(prefix))
                  .select("run_name", "sample_name").distinct())
 

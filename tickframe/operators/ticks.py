@@ -57,10 +57,10 @@ def _rule_flags(parsed: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bad_files(raw: DataFrame) -> DataFrame:
-    """One row per file with a broken row: total rows and counts per rule."""
+def judge_files(raw: DataFrame) -> DataFrame:
+    """One row per file: total rows and how many break each rule."""
     flags = _rule_flags(parse_raw_ticks(raw))
-    per_file = flags.groupBy("source").agg(
+    return flags.groupBy("source").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.sum("_bad_rows").alias("bad_rows"),
         F.sum("_bad_price").alias("bad_price"),
@@ -68,7 +68,11 @@ def quarantine_bad_files(raw: DataFrame) -> DataFrame:
         F.sum("_bad_match").alias("bad_match"),
         F.sum("_bad_time").alias("bad_time"),
     )
-    return per_file.where(F.col("bad_rows") > 0).select(*QUARANTINE_COLUMNS)
+
+
+def quarantine_bad_files(raw: DataFrame) -> DataFrame:
+    """The files with a broken row."""
+    return judge_files(raw).where(F.col("bad_rows") > 0).select(*QUARANTINE_COLUMNS)
 
 
 def dedup_matches(raw: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def label_time_windows(spark: SparkSession, data_dir: str, width: int = 50,
 def write_windows(windows: DataFrame, path: str) -> None:
     """Store labelled windows (with their ticks) partitioned by year and contract."""
     (windows.withColumn("year", F.year("window_start"))
-            .write.mode("overwrite").partitionBy("year", "symbol").parquet(path))
+            .write.partitionBy("year", "symbol").parquet(path))
 
 
 def up_trend_windows(spark: SparkSession, data_dir: str, width: int = 50,

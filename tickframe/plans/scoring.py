@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickframe.functions.columns import (DO_ACTION, NO_ACTION, above, argmax2, is_up, p_no,
                                          p_up)
 from tickframe.operators import metrics as M
+from tickframe.sources.files import SIGNAL_COLUMNS, read_signal_files, write_csv_per_key
+from tickframe.sources.interim import scratch_path
 from tickframe.sources.tables import model_scores
 
 
@@ -125,16 +127,23 @@ def skipped_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
              .groupBy("run_name").agg(F.count(F.lit(1)).alias("n_skipped")))
 
 
-def write_signal_files(signals: DataFrame, path: str) -> None:
-    """One header CSV per run, rows in ascending sample order.
+def write_signal_files(signals: DataFrame, path: str, ties: str = "action") -> None:
+    """One header CSV per run, lines ascending by the sample's file name, then by the column ``ties``.
 
-    Rows are range-partitioned by ``(run_name, sample_id)`` and sorted within
-    partitions, so each run's folder holds part files whose concatenation in
-    name order is sorted; no single task sorts all runs.
+    ``signals`` has ``run_name``, ``sample_id`` and ``action``.
     """
-    (signals.repartitionByRange("run_name", "sample_id")
-            .sortWithinPartitions("run_name", "sample_id")
-            .write.mode("overwrite").partitionBy("run_name").option("header", True).csv(path))
+    name, action = SIGNAL_COLUMNS
+    rows = signals.withColumn(name, F.concat("sample_id", F.lit(".csv"))).withColumn(action, F.col("action"))
+    write_csv_per_key(rows, path, ["run_name"], [name, ties], [name, action])
+
+
+def signal_files(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write each run's test-set signals as the CSV that the profit report reads, and read them back."""
+    root = path or scratch_path(spark, "signal-files")
+    s = model_scores(spark, data_dir).where((F.col("split") == "test") & F.col("logits").isNotNull())
+    action = F.when(argmax2("logits") == 1, F.lit(DO_ACTION)).otherwise(F.lit(NO_ACTION))
+    write_signal_files(s.select("run_name", "sample_id", action.alias("action"), "score_id"), root, ties="score_id")
+    return read_signal_files(spark, root)
 
 
 def signals_at_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.54) -> DataFrame:
@@ -147,6 +156,11 @@ def signals_at_threshold(spark: SparkSession, data_dir: str, threshold: float =
 
 
 # Reference SQL (DuckDB) for the jobs above.
+SIGNAL_FILES_SQL = r"""
+SELECT run_name, row_number() OVER (PARTITION BY run_name ORDER BY sample_id || '.csv', score_id) AS line_no,
+       sample_id || '.csv' AS sample_name,
+       CASE WHEN logits[2] > logits[1] THEN 'Do action' ELSE 'No Action' END AS prediction
+FROM model_scores WHERE split = 'test' AND logits IS NOT NULL"""
 USABLE_CTE = r"""
 u AS (
   SELECT run_name, model_family, epoch, split, sample_id,

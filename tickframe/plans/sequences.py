@@ -54,8 +54,8 @@ def sequence_dataset(spark: SparkSession, data_dir: str, n: int = 7500, seed: in
 
 def write_sequence_dataset(dataset: DataFrame, scaler: DataFrame, path: str) -> None:
     """Store the scaler table and the sequences partitioned by split and label."""
-    scaler.write.mode("overwrite").parquet(f"{path}/scaler")
-    dataset.write.mode("overwrite").partitionBy("split", "label").parquet(f"{path}/sequences")
+    scaler.write.parquet(f"{path}/scaler")
+    dataset.write.partitionBy("split", "label").parquet(f"{path}/sequences")
 
 
 def write_blocks(spark: SparkSession, data_dir: str, path: str, n: int = 7500) -> None:
@@ -63,7 +63,7 @@ def write_blocks(spark: SparkSession, data_dir: str, path: str, n: int = 7500) -
     numbered = B.numbered_ticks(trades(spark, data_dir), n)
     blocks = B.label_tick_blocks(None, n, numbered=numbered)
     rows = blocks.join(B.block_ticks(numbered), B.BLOCK_KEYS, "inner")
-    rows.withColumn("year", F.year("first_ts")).write.mode("overwrite") \
+    rows.withColumn("year", F.year("first_ts")).write \
         .partitionBy("year", "symbol").parquet(path)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickframe.functions.columns import parse_log_time
 from tickframe.operators import trades as T
 from tickframe.sources.files import ROUND_TRIP_COLUMNS, write_report_csv
 from tickframe.sources.tables import trade_log
@@ -14,6 +16,12 @@ def parse_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.parse_log_times(trade_log(spark, data_dir))
 
 
+def typed_log_lines(log: DataFrame) -> DataFrame:
+    """Every line of exported logs with its place in the file and its time."""
+    return log.select("log_name", F.col("row_id").alias("line_no"), "trade_no", "type",
+                      parse_log_time("date_time").alias("date_time"), "price_twd")
+
+
 def round_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price difference and holding time per log and trade number."""
     return T.round_trips(trade_log(spark, data_dir))

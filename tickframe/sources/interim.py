@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe.session import checkpoint_dir
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder name on the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the cluster's shared checkpoint folder and read it back.
 
@@ -18,7 +23,7 @@ def stored(df: DataFrame) -> DataFrame:
     The files are deleted when the program ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    path = scratch_path(spark, "table")
     df.write.parquet(path)
     atexit.register(_delete, spark, path)
     return spark.read.schema(df.schema).parquet(path)

@@ -30,7 +30,7 @@ def _committed_attempts(spark: SparkSession, path: str) -> list[str]:
     return [a for a in found if a]
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> bool:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
     """Write one micro-batch's rows under ``path/batch_id=N`` unless already committed.
 
     Each try writes a fresh ``attempt=<id>`` folder; a try counts once Spark's
@@ -44,7 +44,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> bool:
     fs, target_path, _ = store._fs(spark, target)
     if fs.exists(target_path) and _first_committed(spark, target_path):
         return False
-    df.write.parquet(f"{target}/attempt={uuid.uuid4().hex}")
+    df.write.partitionBy(*partition_by).parquet(f"{target}/attempt={uuid.uuid4().hex}")
     return True
 
 
@@ -56,9 +56,8 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     attempts = _committed_attempts(spark, path)
     if not attempts:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
-    df = spark.read.schema(schema).parquet(*attempts)
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch_id=([0-9]+)/", 1).cast("bigint")
-    return df.withColumn("batch_id", batch)
+    df = spark.read.option("basePath", path).schema(f"{schema}, batch_id bigint, attempt string").parquet(*attempts)
+    return df.drop("attempt")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ micro-batches, so a day file is cleaned, judged and windowed in one batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import metrics as Mx
@@ -129,6 +129,12 @@ def read_round_trips(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest_per_key(rows, ["log_name", "trade_no"])
 
 
+def _same_runs(batch: DataFrame) -> Column:
+    """Whether a stored row's run occurs in ``batch``. Runs are folders, so others aren't read."""
+    runs = [r["run_name"] for r in batch.select("run_name").distinct().collect()]
+    return F.col("run_name").isin([r for r in runs if r is not None]) | (F.col("run_name").isNull() & F.lit(None in runs))
+
+
 # Profit ------------------------------------------------------------------
 
 PROFIT_SCHEMA = ("run_name string, n_trades bigint, profit decimal(38,4), win_rate double, "
@@ -139,7 +145,7 @@ def start_profit(spark: SparkSession, input_dir: str, output_dir: str, checkpoin
                  outcomes: DataFrame, files_per_batch: int | None = None):
     """Keep each run's profit report current as signal rows arrive.
 
-    Signal rows are appended to a store; after each batch the report of the
+    Signal rows are appended to a store with a folder per run; after each batch the report of the
     runs that batch touched is recomputed from all their stored rows (drawdown
     depends on the whole name-ordered sequence) and appended as their latest
     version.
@@ -148,11 +154,10 @@ def start_profit(spark: SparkSession, input_dir: str, output_dir: str, checkpoin
 
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df.select("run_name", "sample_name", "prediction"), f"{output_dir}/signals",
-                    batch_id)
+                    batch_id, ["run_name"])
         stored = read_batches(spark_, f"{output_dir}/signals",
                               "run_name string, sample_name string, prediction string")
-        touched = df.select("run_name").distinct()
-        signals = stored.join(touched, "run_name", "left_semi").drop("batch_id")
+        signals = stored.where(_same_runs(df)).drop("batch_id")
         write_batch(P.profit_report(signals, outcomes), f"{output_dir}/report", batch_id)
 
     return _start(_stream(spark, SIGNALS_SCHEMA, input_dir, files_per_batch), batch, checkpoint,
@@ -174,15 +179,15 @@ def start_run_metrics(spark: SparkSession, input_dir: str, output_dir: str, chec
                       files_per_batch: int | None = None):
     """Update per-(run, epoch, split) metrics while scores are being written.
 
-    Score rows are appended to a store; after each batch the groups it
+    Score rows are appended to a store with a folder per run; after each batch the groups it
     touched are re-evaluated over all their stored rows (exact AUC needs the
     whole group) and appended as their latest version.
     """
     spark_ = spark
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{output_dir}/scores", batch_id)
-        stored = read_batches(spark_, f"{output_dir}/scores", SCORES_SCHEMA).drop("batch_id")
+        write_batch(df, f"{output_dir}/scores", batch_id, ["run_name"])
+        stored = read_batches(spark_, f"{output_dir}/scores", SCORES_SCHEMA).drop("batch_id").where(_same_runs(df))
         touched = df.select(*GROUP).distinct()
         cond = [stored[k].eqNullSafe(touched[k]) for k in GROUP]
         rows = stored.join(touched, cond, "left_semi")
