@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.columns import argmax2, cross_entropy2, is_up, p_up
 from tickframe.operators.scan import running_sum
+from tickframe.sources.interim import stored
 
 GROUP = ["run_name", "epoch", "split"]
 
@@ -83,7 +84,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 def evaluate(usable: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """n, confusion counts, accuracy, binary precision, exact AUC and mean loss per group."""
-    cells = score_cells(usable, keys)
+    cells = stored(score_cells(usable, keys))
     counts = _counts(cells, keys)
     aucs = auc_table(cells, keys)
     joined = _null_safe_join(counts, aucs.select(*keys, "auc"), keys)
