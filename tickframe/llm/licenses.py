@@ -11,21 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh64_intdigest
 
+from tickframe.llm.notices import NOTICES
 from tickframe.llm.tables import read_table
 from tickframe.llm.tokens import slices, texts_as_bytes, type_of
 
-#: Common notices by SPDX identifier, as they stand in files.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-)
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
 #: Window sizes in shingles. A notice takes the least size that holds it, at most half as much again as it has.
@@ -39,30 +28,46 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BATCH = 100_000
 
 
-def shingles(text: bytes) -> list[int]:
-    """Hashes of all runs of five words, in lower case and without signs at their edges; a shorter text is one run."""
-    words = [word.strip(EDGES) for word in text.lower().split()]
+def words_in(text: bytes) -> list[bytes]:
+    """The words in lower case and without signs at their edges."""
+    return [word.strip(EDGES) for word in text.lower().split()]
+
+
+def shingles(words: list[bytes]) -> list[int]:
+    """Hashes of all runs of five words; a shorter text is one run."""
     runs = zip(*(words[i:] for i in range(SHINGLE_WORDS)), strict=False) if len(words) > SHINGLE_WORDS else [words] * bool(words)
     return [xxh64_intdigest(b" ".join(run)) for run in runs]
 
 
 class Match(NamedTuple):
+    """A notice between two words, the last one included; ``held`` counts the notice's words that are there."""
+
     notice: int
     first: int
     last: int
     contained: float
+    held: int
 
 
 class NoticeIndex:
     """Finds notices in batches of texts."""
 
     def __init__(self, notices: Sequence[str]):
-        self.held = [np.unique(np.array(shingles(n.encode()), np.uint64)) for n in notices]
+        words = [words_in(n.encode()) for n in notices]
+        self.held = [np.unique(np.array(shingles(w) if len(w) >= SHINGLE_WORDS else [], np.uint64)) for w in words]
+        self.every = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.held]))
         self.factors = np.random.default_rng(11).integers(1, 1 << 63, BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
         self.by_size: dict[int, list[int]] = {}
         for at, held in enumerate(self.held):
             if held.size:
                 self.by_size.setdefault(min(s for s in SIZES if s >= held.size), []).append(at)
+        self.least = np.array([[self.mixed(held, band).min() if held.size else 0 for held in self.held] for band in range(BANDS)], np.uint64)
+        #: Notices of fewer than five words by their longest word, with its place in them.
+        self.short: dict[bytes, list[tuple[int, int, list[bytes]]]] = {}
+        for at, run in enumerate(words):
+            if 0 < len(run) < SHINGLE_WORDS:
+                longest = max(run, key=len)
+                self.short.setdefault(longest, []).append((at, run.index(longest), run))
 
     def mixed(self, hashes: np.ndarray, band: int) -> np.ndarray:
         """Another order of the hashes for each band."""
@@ -72,14 +77,16 @@ class NoticeIndex:
     def retrieve(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
         """Notice, start and end of the windows that share a band with it."""
         found = set()
-        least = [[self.mixed(held, band).min() if held.size else None for held in self.held] for band in range(BANDS)]
-        for band in range(BANDS):
-            mixed = self.mixed(hashes, band)
-            for size, notices in self.by_size.items():
-                steps = np.minimum.reduceat(mixed, np.arange(0, len(mixed), size))
-                windows = np.minimum(steps, np.append(steps[1:], steps[-1]))
-                for notice in notices:
-                    found.update((notice, int(i) * size, (int(i) + 2) * size) for i in np.flatnonzero(windows == least[band][notice]))
+        known = np.flatnonzero(np.isin(hashes, self.every))
+        for size, notices in self.by_size.items() if known.size else ():
+            # Only windows that hold a run of some notice can share a band with one.
+            steps = np.unique(known // size)
+            steps = np.union1d(steps, np.maximum(steps - 1, 0))
+            windows = hashes[np.minimum(steps[:, None] * size + np.arange(2 * size), len(hashes) - 1)]
+            alike = np.zeros((len(notices), len(steps)), bool)
+            for band in range(BANDS):
+                alike |= self.least[band, notices][:, None] == self.mixed(windows, band).min(1)
+            found.update((notices[n], int(steps[i]) * size, (int(steps[i]) + 2) * size) for n, i in np.argwhere(alike))
         return found
 
     def find(self, texts: list[list[int]]) -> list[list[Match]]:
@@ -94,25 +101,58 @@ class NoticeIndex:
             owners = np.searchsorted(ends, held, "right")
             for text in np.unique(owners).tolist():
                 own = held[owners == text]
-                share = np.unique(hashes[own]).size / self.held[notice].size
-                if share >= CONTAINED:
-                    before = int(ends[text]) - len(texts[text])
-                    self._add(matches[text], Match(notice, int(own[0]) - before, int(own[-1]) - before, share))
+                before = int(ends[text]) - len(texts[text])
+                matches[text].extend(self._closest(notice, (own - before).tolist(), hashes[own].tolist()))
         return matches
 
-    @staticmethod
-    def _add(found: list[Match], new: Match) -> None:
-        """Overlapping windows see one place twice: join what overlaps."""
-        if found and found[-1].notice == new.notice and new.first <= found[-1].last:
-            last = found.pop()
-            new = Match(new.notice, min(last.first, new.first), max(last.last, new.last), max(last.contained, new.contained))
-        found.append(new)
+    def _closest(self, notice: int, places: list[int], hashes: list[int]) -> Iterator[Match]:
+        """The shortest stretch with all the different shingles, then what is left before and after it."""
+        rest = [(0, len(places))]
+        while rest:
+            start, end = rest.pop()
+            different = len(set(hashes[start:end]))
+            share = different / self.held[notice].size
+            if share < CONTAINED:
+                continue
+            seen: dict[int, int] = {}
+            best = start, end - 1
+            for at in range(start, end):
+                seen.pop(hashes[at], None)
+                seen[hashes[at]] = at
+                oldest = next(iter(seen.values()))
+                if len(seen) == different and places[at] - places[oldest] < places[best[1]] - places[best[0]]:
+                    best = oldest, at
+            rest += [(start, best[0]), (best[1] + 1, end)]
+            yield Match(notice, places[best[0]], places[best[1]] + SHINGLE_WORDS - 1, share, different + SHINGLE_WORDS - 1)
+
+    def find_short(self, words: list[bytes]) -> list[Match]:
+        """The notices of fewer than five words, which must stand there word by word."""
+        if self.short.keys().isdisjoint(words):
+            return []
+        return [Match(notice, at - before, at - before + len(run) - 1, 1.0, len(run))
+                for at, word in enumerate(words) if word in self.short
+                for notice, before, run in self.short[word] if at >= before and words[at - before:at - before + len(run)] == run]
+
+
+def outermost(matches: list[Match]) -> list[Match]:
+    """Leave out what lies by more than half within notices of which more words are there.
+
+    That is a notice's own short form, another version of it, or the same place seen from an overlapping window.
+    """
+    kept: list[Match] = []
+    covered = np.zeros(max((m.last for m in matches), default=0) + 1, bool)
+    for m in sorted(matches, key=lambda m: (-m.held, m.last - m.first, m.first, m.notice)):
+        if covered[m.first:m.last + 1].mean() <= 0.5:
+            covered[m.first:m.last + 1] = True
+            kept.append(m)
+    return sorted(kept, key=lambda m: m.first)
 
 
 def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
     """One row per notice found: ``doc_id``, ``license``, ``start``, ``end`` (exclusive, in code points), ``contained``.
 
-    ``notices`` pairs identifiers with texts. Whole texts are searched. Texts without a notice, null and
+    ``notices`` pairs identifiers with texts; those of fewer than five words are found only unchanged.
+    Whole texts are searched. A notice within a longer one gives no row of its own. Texts without a notice, null and
     empty ones give no row; a repeated row gives its notices again.
     """
     names = [name for name, _ in notices]
@@ -122,24 +162,27 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES)
         for batch in slices(batches):
             rows, found = [], []
 
-            def search(first: int, texts: list[bytes], held: list[list[int]], rows: list = rows, found: list = found) -> None:
+            def search(first: int, texts: list[bytes], held: list[list[int]], short: list[list[Match]], rows: list = rows, found: list = found) -> None:
                 for at, matches in enumerate(index.find(held)):
+                    matches = outermost(matches + short[at])
                     places = [m.span() for m in WORD.finditer(texts[at])] if matches else []
                     for m in matches:
-                        start, end = places[m.first][0], places[min(m.last + SHINGLE_WORDS, len(places)) - 1][1]
+                        start, end = places[m.first][0], places[min(m.last, len(places) - 1)][1]
                         before = len(texts[at][:start].decode())
                         rows.append(first + at)
                         found.append((names[m.notice], before, before + len(texts[at][start:end].decode()), m.contained))
 
-            texts, held, first, size = [], [], 0, 0
+            texts, held, short, first, size = [], [], [], 0, 0
             for row, text in enumerate(batch.column("text").to_pylist()):
                 texts.append(text)
-                held.append(shingles(text))
+                words = words_in(text)
+                held.append(shingles(words))
+                short.append(index.find_short(words))
                 size += len(held[-1])
                 if size >= BATCH:
-                    search(first, texts, held)
-                    texts, held, first, size = [], [], row + 1, 0
-            search(first, texts, held)
+                    search(first, texts, held, short)
+                    texts, held, short, first, size = [], [], [], row + 1, 0
+            search(first, texts, held, short)
             kinds = (pa.string(), pa.int64(), pa.int64(), pa.float64())
             columns = zip(*found, strict=True) if found else [()] * 4
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)],
