@@ -22,15 +22,15 @@ SIZES = sorted({2 ** k for k in range(16)} | {3 * 2 ** k for k in range(15)})
 #: MinHash values per window, each a band of its own. A window is two steps of a size long, so a notice of which
 #: 0.8 are left is 0.25 alike to it at least: all 48 bands miss it once in a million.
 BANDS = 48
-EDGES = b".,;:!?\"'()[]{}<>*#/|"
+EDGES = b".,;:!?\"'()[]{}<>*#/|%-"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Shingles that are hashed at once, over several texts.
 BATCH = 100_000
 
 
 def words_in(text: bytes) -> list[bytes]:
-    """The words in lower case and without signs at their edges."""
-    return [word.strip(EDGES) for word in text.lower().split()]
+    """The words in lower case and without signs at their edges; signs alone, as before commented lines, are none."""
+    return [word for word in (word.strip(EDGES) for word in text.lower().split()) if word]
 
 
 def shingles(words: list[bytes]) -> list[int]:
@@ -165,7 +165,7 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES)
             def search(first: int, texts: list[bytes], held: list[list[int]], short: list[list[Match]], rows: list = rows, found: list = found) -> None:
                 for at, matches in enumerate(index.find(held)):
                     matches = outermost(matches + short[at])
-                    places = [m.span() for m in WORD.finditer(texts[at])] if matches else []
+                    places = [m.span() for m in WORD.finditer(texts[at]) if m[0].strip(EDGES)] if matches else []
                     for m in matches:
                         start, end = places[m.first][0], places[min(m.last, len(places) - 1)][1]
                         before = len(texts[at][:start].decode())
