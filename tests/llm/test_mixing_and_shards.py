@@ -1,3 +1,4 @@
+import zlib
 from itertools import product
 
 import pytest
@@ -60,3 +61,27 @@ def test_shards_are_even_and_little_moves(documents, tmp_path):
     back = docs.sparkSession.read.parquet(f"{tmp_path}/shards")
     assert written == [0, 1, 2, 3] and back.count() == 3000
     assert resharding.reshard(docs.limit(0), 4).count() == 0
+
+
+def test_documents_move_to_their_new_shards(documents, spark, tmp_path):
+    # Shard 3 has its even share already and keeps its rows; shards 4 and 5 are given up. One row stands there twice.
+    sizes = {0: 500, 1: 100, 2: 100, 3: 300, 4: 150, 5: 50}
+    rows = [(1000 * s + i // 2 * 2 if i < 2 else 1000 * s + i, "é" * 4 + "x", str(s)) for s, n in sizes.items() for i in range(n)]
+    docs = documents(*rows).drop("size", "shard").withColumn("old_shard", F.col("source").cast("int"))
+    got = resharding.reshard_documents(docs, 4, f"{tmp_path}/shards").collect()
+    files = spark.read.parquet(f"{tmp_path}/shards").select("doc_id", "text", "shard", "slot").collect()
+    assert sorted(r["doc_id"] for r in got) == sorted(i for i, *_ in rows)
+    crc = zlib.crc32(("é" * 4 + "x").encode())
+    assert {(r["size"], r["text_crc32"]) for r in got} == {(10, crc)}
+    changed = {r["shard"] for r in files}
+    assert {0, 1, 2} <= changed and {r["text"] for r in files} == {"é" * 4 + "x"}
+    assert sorted((r["doc_id"], r["shard"], r["slot"]) for r in files) == sorted((r["doc_id"], r["shard"], r["slot"]) for r in got if r["shard"] in changed)
+    assert len({(r["shard"], r["slot"]) for r in got}) == len(rows)
+    still = resharding.reshard_documents(docs.where("old_shard = 3").withColumn("old_shard", F.lit(0)), 1, f"{tmp_path}/still")
+    assert still.count() == 300 and spark.read.schema("doc_id long").parquet(f"{tmp_path}/still").count() == 0
+
+
+def test_corpus_is_written_anew(documents, spark, tmp_path):
+    documents(*[(i, "word " * (i % 9), "abc"[i % 3]) for i in range(300)]).drop("size", "shard").write.parquet(f"{tmp_path}/documents.parquet")
+    got = resharding.reshard_corpus(spark, str(tmp_path))
+    assert got.count() == 300 and all("/shards-" in path for path in got.inputFiles())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.tables import read_table
 from tickframe.llm.tokens import type_of
-from tickframe.sources.interim import stored
+from tickframe.sources.interim import delete_at_exit, scratch_path, stored
 
 #: Each old shard is cut into so many blocks by a hash of the id; blocks move whole.
 BLOCKS = 4096
@@ -106,26 +106,51 @@ def reshard(docs: DataFrame, shards: int, old: str = "old_shard", size: str = "s
     return placed.select(*docs.columns, "shard", (F.col("first") + F.col("place")).alias("slot"))
 
 
+def changed_shards(placed: DataFrame, old: str = "old_shard") -> list[int]:
+    """The new shards that gain or lose rows."""
+    steps = placed.groupBy(F.col(old).alias("from"), F.col("shard").alias("to")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    return sorted({r["to"] for r in steps} & {s for r in steps if r["from"] != r["to"] for s in (r["from"], r["to"])})
+
+
+def write_in_order(rows: DataFrame, path: str) -> None:
+    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def rewrite_shards(docs: DataFrame, placed: DataFrame, path: str, old: str = "old_shard") -> list[int]:
     """Write the shards that gain or lose rows to new folders ``path/shard=N``; return their numbers.
 
     ``placed`` has ``doc_id``, ``old``, ``shard`` and ``slot`` for the rows of ``docs``, whose ids
     must be unique. Shards that are not named keep their files.
     """
-    moved = placed.where(F.col(old) != F.col("shard"))
-    touched = moved.select(F.explode(F.array(old, "shard")).alias("shard")).distinct()
-    numbers = sorted(r["shard"] for r in touched.join(placed.select("shard").distinct(), "shard").collect())
+    numbers = changed_shards(placed, old)
     target = placed.where(F.col("shard").isin(numbers)).select(F.col("doc_id").alias("placed_id"), "shard", "slot")
-    rows = docs.join(target, F.col("doc_id") == F.col("placed_id")).drop("placed_id")
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    write_in_order(docs.join(target, F.col("doc_id") == F.col("placed_id")).drop("placed_id"), path)
     return numbers
 
 
+def reshard_documents(docs: DataFrame, shards: int, path: str) -> DataFrame:
+    """Place whole documents in ``shards`` even shards and write those that change to ``path/shard=N``.
+
+    ``docs`` has ``doc_id``, ``text``, ``old_shard`` and any other columns; ids may repeat. Returns ``doc_id``,
+    ``size``, ``text_crc32``, ``shard`` and ``slot``, from the new files and, for shards that keep theirs, from ``docs``.
+    """
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 1).cast("long")
+    placed = reshard(docs.withColumn("placed_size", size), shards, size="placed_size").drop("placed_size")
+    numbers = changed_shards(placed)
+    changed = F.col("shard").isin(numbers)
+    write_in_order(placed.where(changed).drop("old_shard"), path)
+    written = docs.sparkSession.read.schema(placed.drop("old_shard").schema).parquet(path)
+    columns = ["doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "shard", "slot"]
+    found = written.select(*columns)
+    return found if len(numbers) == shards else found.union(placed.where(~changed).select(*columns))
+
+
 def reshard_corpus(spark: SparkSession, data_dir: str, old_shards: int = 12, shards: int = 8) -> DataFrame:
-    """Bring documents that are sharded by source to eight shards of equal size."""
+    """Bring documents that are sharded by source to eight shards of equal size, and write these."""
     docs = read_table(spark, data_dir, "documents")
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-                       F.pmod(F.crc32(F.coalesce("source", F.lit("")).cast("binary")), F.lit(old_shards)).cast("int").alias("old_shard"))
-    placed = reshard(stored(rows), shards)
+    source = F.crc32(F.coalesce("source", F.lit("")).cast("binary"))
+    path = scratch_path(spark, "shards")
+    delete_at_exit(spark, path)
+    placed = reshard_documents(docs.withColumn("old_shard", F.pmod(source, F.lit(old_shards)).cast("int")), shards, path)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -25,10 +25,15 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "table")
     df.write.parquet(path)
-    atexit.register(_delete, spark, path)
+    delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder from ``scratch_path`` when the program ends."""
+    atexit.register(_delete, spark, path)
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     context = spark.sparkContext
     if context._jsc is None:  # the session was stopped before the program ended
