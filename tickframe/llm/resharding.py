@@ -101,9 +101,10 @@ def reshard(docs: DataFrame, shards: int, old: str = "old_shard", size: str = "s
     earlier = Window.partitionBy("shard").orderBy("from", "part").rowsBetween(Window.unboundedPreceding, -1)
     plan = stored(targets.select("from", "part", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first")))
 
-    place = F.row_number().over(Window.partitionBy(old, "block").orderBy("doc_id")) - 1
-    placed = rows.withColumn("place", place).join(plan, (F.col(old) == F.col("from")) & (F.col("block") == F.col("part")))
-    return placed.select(*docs.columns, "shard", (F.col("first") + F.col("place")).alias("slot"))
+    # A block is one range of (shard, first), so rows move once, to where they stand in order.
+    located = rows.join(F.broadcast(plan), (F.col(old) == F.col("from")) & (F.col("block") == F.col("part"))).repartitionByRange("shard", "first")
+    place = F.row_number().over(Window.partitionBy("shard", "first").orderBy("doc_id")) - 1
+    return located.withColumn("place", place).select(*docs.columns, "shard", (F.col("first") + F.col("place")).alias("slot"))
 
 
 def changed_shards(placed: DataFrame, old: str = "old_shard") -> list[int]:
@@ -112,10 +113,6 @@ def changed_shards(placed: DataFrame, old: str = "old_shard") -> list[int]:
     return sorted({r["to"] for r in steps} & {s for r in steps if r["from"] != r["to"] for s in (r["from"], r["to"])})
 
 
-def write_in_order(rows: DataFrame, path: str) -> None:
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-
-
 def rewrite_shards(docs: DataFrame, placed: DataFrame, path: str, old: str = "old_shard") -> list[int]:
     """Write the shards that gain or lose rows to new folders ``path/shard=N``; return their numbers.
 
@@ -124,7 +121,8 @@ def rewrite_shards(docs: DataFrame, placed: DataFrame, path: str, old: str = "ol
     """
     numbers = changed_shards(placed, old)
     target = placed.where(F.col("shard").isin(numbers)).select(F.col("doc_id").alias("placed_id"), "shard", "slot")
-    write_in_order(docs.join(target, F.col("doc_id") == F.col("placed_id")).drop("placed_id"), path)
+    rows = docs.join(target, F.col("doc_id") == F.col("placed_id")).drop("placed_id")
+    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return numbers
 
 
@@ -139,7 +137,7 @@ def reshard_documents(docs: DataFrame, shards: int, path: str) -> DataFrame:
     placed = reshard(docs.withColumn("placed_size", size), shards, size="placed_size").drop("placed_size")
     numbers = changed_shards(placed)
     changed = F.col("shard").isin(numbers)
-    write_in_order(placed.where(changed).drop("old_shard"), path)
+    placed.where(changed).drop("old_shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     written = docs.sparkSession.read.schema(placed.drop("old_shard").schema).parquet(path)
     columns = ["doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "shard", "slot"]
     found = written.select(*columns)
