@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage reads what the one before it kept. All but the last return the columns of
-``documents``; the last says where every document's tokens go. ``STAGES`` lists them, and
+``documents``; the last writes the sequences and says where every document's tokens are. ``STAGES`` lists them, and
 ``run`` applies them to the table ``documents`` of a folder.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.exact_dedup import find_exact_copies
 from tickframe.llm.mixing import mix_sources, word_count
-from tickframe.llm.packing import pack_documents
+from tickframe.llm.packing import packed_sequences, places_in
 from tickframe.llm.simhash import find_near_copies
 from tickframe.llm.tables import read_table
 from tickframe.llm.toxicity import fit_toxicity, score_toxicity
@@ -49,8 +49,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return pack_documents(docs)
+    """Write the training sequences and tell from them where every document's tokens are."""
+    return places_in(stored(packed_sequences(docs)))
 
 
 STAGES = [

@@ -56,6 +56,17 @@ def test_sequences_hold_the_placed_ids(documents):
     assert sorted(np.concatenate([np.frombuffer(r["ids"], "<u4") for r in got]).tolist()) == want
 
 
+def test_repeated_documents_fill_sequences_once(documents):
+    texts = {1: "some words here " * 9, 2: "and others", 3: None}
+    docs = documents(*[(i, text) for i, text in texts.items() for _ in range(3)])
+    sequences = packing.packed_sequences(docs, room=20).cache()
+    got = sequences.collect()
+    assert all(r["length"] <= 20 and len(r["ids"]) == 4 * r["length"] for r in got)
+    assert sum(r["length"] for r in got) == 3 * sum(len(ids_of(t)) + 1 for t in texts.values())
+    key = lambda r: (r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"])
+    assert sorted(map(key, packing.places_in(sequences).collect())) == sorted(map(key, packing.pack_documents(docs, room=20).collect()))
+
+
 def test_fit_leaves_little_room():
     lengths_ = sorted(np.random.default_rng(1).integers(1, 101, 3000).tolist(), reverse=True)
     sequence, _ = packing.sum_of_squares_fit(lengths_, 100)

@@ -64,7 +64,7 @@ def place_pieces(pieces: DataFrame, groups: int, room: int = SEQUENCE_TOKENS) ->
         sequence, offset = sum_of_squares_fit(rows.column("length").to_pylist(), room)
         first = TaskContext.get().partitionId() << 32
         rows = rows.append_column("sequence_id", pa.array(np.array(sequence, np.int64) + first))
-        yield from rows.append_column("offset", pa.array(offset, pa.int64())).to_batches()
+        yield from rows.append_column("offset", pa.array(offset, pa.int64())).to_batches(max_chunksize=1000)
 
     schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
     return pieces.repartition(groups, "doc_id", "piece").mapInArrow(pack, f"{schema}, sequence_id long, offset long")
@@ -75,7 +75,7 @@ def pack_documents(docs: DataFrame, room: int = SEQUENCE_TOKENS, tokenizer: str
 
     Only documents longer than ``room`` are cut. Returns ``doc_id``, ``piece``, ``start``,
     ``length``, ``ids_crc32`` (a digest of the piece's ids), ``sequence_id`` and ``offset``.
-    The ids themselves do not move: ``packed_sequences`` attaches them when files are written.
+    The ids themselves do not move: ``packed_sequences`` builds the sequences.
     """
     groups = -(-docs.count() // PIECES_PER_GROUP) or 1
     pieces = token_pieces(docs, room, tokenizer)
@@ -83,16 +83,24 @@ def pack_documents(docs: DataFrame, room: int = SEQUENCE_TOKENS, tokenizer: str
 
 
 def packed_sequences(docs: DataFrame, room: int = SEQUENCE_TOKENS, tokenizer: str | None = None) -> DataFrame:
-    """The training sequences: ``sequence_id``, ``length`` and ``ids``, the pieces' ids in order.
+    """The training sequences: ``sequence_id``, ``length``, ``ids`` (the pieces' ids in order) and ``parts``.
 
-    ``doc_id`` must be unique here. A sequence holds at most ``room`` pieces, which bounds each group.
+    ``parts`` lists each piece's ``offset``, ``doc_id``, ``piece``, ``start`` and ``length``. Ids of documents may
+    repeat: the tokens travel with their piece. A sequence holds at most ``room`` pieces, which bounds each group.
     """
-    places = pack_documents(docs, room, tokenizer).select("doc_id", "piece", "sequence_id", "offset")
-    parts = token_pieces(docs, room, tokenizer).join(places, ["doc_id", "piece"])
-    grouped = parts.groupBy("sequence_id").agg(
-        F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+    groups = -(-docs.count() // PIECES_PER_GROUP) or 1
+    placed = place_pieces(token_pieces(docs, room, tokenizer), groups, room)
+    part = F.struct("offset", "doc_id", "piece", "start", "length", "ids")
+    grouped = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), F.sort_array(F.collect_list(part)).alias("parts"))
     joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
-    return grouped.select("sequence_id", "length", joined.alias("ids"))
+    return grouped.select("sequence_id", "length", joined.alias("ids"), F.transform("parts", lambda part: part.dropFields("ids")).alias("parts"))
+
+
+def places_in(sequences: DataFrame) -> DataFrame:
+    """The rows of ``pack_documents``, read from the sequences themselves."""
+    parts = sequences.select("sequence_id", "ids", F.explode("parts").alias("part"))
+    own = F.substring("ids", (4 * F.col("part.offset") + 1).cast("int"), (4 * F.col("part.length")).cast("int"))
+    return parts.select("part.doc_id", "part.piece", "part.start", "part.length", F.crc32(own).alias("ids_crc32"), "sequence_id", "part.offset")
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
