@@ -29,8 +29,12 @@ READ_AS, SKIP, REPEAT, PART = 1.5, 3.0, 2.0, 4.0
 SYMBOLS = 28
 OTHER = SYMBOLS - 1
 SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .*_-][^\W_]){3,}(?!\S)")
+#: A letter twice in a row or a sign that may stand for one.
+DISGUISED = re.compile(rf"(.)\1|[{re.escape(''.join(LOOKALIKES))}]")
 EDGES = " \t\n\r.,;:?!\"'()[]{}<>|*&%#…«»„“”‘’"
 
+OPENING = "".join(c for c in EDGES if c not in LOOKALIKES)
+
 
 def symbol(char: str) -> int:
     base = unicodedata.normalize("NFD", char.lower())[:1]
@@ -106,14 +110,15 @@ class Restorer:
         return "".join(reversed(letters))
 
     def restore(self, word: str) -> list[str]:
-        """The words that a lower-case word without white space stands for."""
+        """A lower-case word without white space as it is written, and what else it may stand for."""
         core = word.strip(EDGES)
-        if core.isalpha() and not re.search(r"(.)\1\1", core):
+        seen = word.lstrip(OPENING).rstrip(".,;:?\"')]}")
+        if core.isalpha() and not DISGUISED.search(seen if seen[:1] in LOOKALIKES else core):
             return [core]
-        if not re.search(r"[^\W\d_]", core):
+        if not re.search(r"[^\W\d_]", core) and LOOKALIKES.keys().isdisjoint(core):
             return []
-        tail = word.lstrip(EDGES).rstrip(".,;:?\"')]}")
-        return self.decode(re.sub(r"([^\w])\1\1+$", "", tail)).split()
+        read = self.decode(re.sub(r"([^\w$@€£])\1\1+$", "", seen)).split()
+        return [core, *(w for w in read if w != core)]
 
     def spaced_words(self, text: str) -> Iterator[str]:
         """Words written letter by letter in a lower-case text."""
