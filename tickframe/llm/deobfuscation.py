@@ -28,7 +28,8 @@ READ_AS, SKIP, REPEAT, PART = 1.5, 3.0, 2.0, 4.0
 #: Symbols of the character model: word boundary, a to z (accents folded), any other letter.
 SYMBOLS = 28
 OTHER = SYMBOLS - 1
-SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .*_-][^\W_]){3,}(?!\S)")
+LETTER = rf"(?:[^\W_]|[{re.escape(''.join(c for c in LOOKALIKES if not c.isalnum()))}])"
+SPACED = re.compile(rf"(?<![^\s\"'(\[{{«„“‘]){LETTER}(?:[ \t.*_-]+{LETTER}){{2,}}(?![^\s.,;:?!\"')\]}}…»”’*_-])")
 #: A letter twice in a row or a sign that may stand for one.
 DISGUISED = re.compile(rf"(.)\1|[{re.escape(''.join(LOOKALIKES))}]")
 EDGES = " \t\n\r.,;:?!\"'()[]{}<>|*&%#…«»„“”‘’"
@@ -123,4 +124,4 @@ class Restorer:
     def spaced_words(self, text: str) -> Iterator[str]:
         """Words written letter by letter in a lower-case text."""
         for run in SPACED.finditer(text):
-            yield from self.decode(re.sub(r"[.*_-]", " ", run[0])).split()
+            yield from self.decode(re.sub(r"[ \t.*_-]+", " ", run[0])).split()
