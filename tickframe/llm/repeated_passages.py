@@ -16,9 +16,8 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from tickframe.llm.tables import read_table
 from tickframe.llm.tokens import slices, texts_as_bytes, type_of
@@ -30,18 +29,12 @@ ANCHOR_WORDS = 7
 PHRASE_WINDOWS = 1_000
 #: Characters of phrases in one automaton, which needs about 80 bytes for each.
 AUTOMATON_CHARACTERS = 2_000_000
-#: A task forgets its words beyond this number, which bounds its memory.
-WORDS_KEPT = 500_000
-
-
-class WordHashes(dict):
-    """Maps a word to 64 bits."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        found = self[word] = xxh64_intdigest(word)
-        return found
+#: Words hashed at a time, so that the numbers in between stay in the processor's cache.
+BLOCK_WORDS = 50_000
+FACTOR = 0x9E3779B97F4A7C15
+LETTERS = np.random.default_rng(FACTOR).integers(1, 2**64, 256, np.uint64)
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+LETTERS[SPACES] = 0
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -49,42 +42,85 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def powers(factor: int, count: int) -> np.ndarray:
+    found = np.full(count, factor, np.uint64)
+    found[:1] = 1
+    return np.multiply.accumulate(found)
+
+
+def word_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each word, the sum of its letters' numbers times powers of a factor. ``text`` has bytes, ``starts`` its words."""
+    found = np.empty(len(starts), np.uint64)
+    up = down = np.ones(0, np.uint64)
+    for at in range(0, len(starts), BLOCK_WORDS):
+        own = starts[at:at + BLOCK_WORDS]
+        end = starts[at + BLOCK_WORDS] if at + BLOCK_WORDS < len(starts) else len(text)
+        if len(up) < end - own[0]:
+            up, down = powers(FACTOR, end - own[0]), powers(pow(FACTOR, -1, 2**64), end - own[0])
+        letters = LETTERS[text[own[0]:end]] * up[:end - own[0]]
+        found[at:at + BLOCK_WORDS] = np.add.reduceat(letters, own - own[0]) * down[own - own[0]]
+    return mixed(found)
+
+
 def rolling(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each ``size`` consecutive words."""
-    total = np.zeros(max(len(words) - size + 1, 0), np.uint64)
-    for k in range(size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + words[k:k + len(total)]
-    return mixed(total)
+    """A hash of each ``size`` consecutive words, put together from those of 1, 2, 4 and so on."""
+    def joined(left: np.ndarray, length: int, right: np.ndarray, more: int) -> np.ndarray:
+        count = max(len(words) - length - more + 1, 0)
+        return left[:count] * np.uint64(pow(FACTOR, more, 2**64)) + right[length:length + count]
+
+    part, length, total, done = words, 1, words, 0
+    while done < size:
+        if size & length:
+            total = joined(part, length, total, done) if done else part
+            done += length
+        if done < size:
+            part, length = joined(part, length, part, length), 2 * length
+    return mixed(total[:max(len(words) - size + 1, 0)])
+
+
+def least_of(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of each ``size`` consecutive values."""
+    span = 1
+    while span < size:
+        step = min(span, size - span)
+        values = np.minimum(values[:-step], values[step:])
+        span += step
+    return values
 
 
 class Windows(NamedTuple):
-    """The windows of a batch of texts: their text's row, first word, hash, anchor, and a hash of both neighbours."""
+    """The windows of a batch of texts: the row, the first word, the bytes in the joined text, the hash, the anchor, and a hash of both neighbours."""
 
     row: np.ndarray
-    start: np.ndarray
+    word: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
     hash: np.ndarray
     anchor: np.ndarray
     around: np.ndarray
 
 
-def windows(texts: list[list[bytes]], hashes: WordHashes, size: int) -> Windows:
-    """A window's anchor is the least hash of the shorter sequences in it, so equal windows have the same one."""
-    lengths = np.array([len(words) for words in texts], np.int64)
-    words = np.fromiter((hashes[w] for text in texts for w in text), np.uint64, lengths.sum())
-    begin = np.cumsum(lengths) - lengths
-    counts = np.maximum(lengths - size + 1, 0)
-    row = np.repeat(np.arange(len(texts)), counts)
-    start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = begin[row] + start
-    whole, short = rolling(words, size), rolling(words, min(ANCHOR_WORDS, size))
-    least = short[:len(whole)].copy()
-    for k in range(1, len(short) - len(whole) + 1):
-        np.minimum(least, short[k:k + len(whole)], out=least)
-    found = whole[at]
+def windows(texts: list[bytes], size: int) -> tuple[bytes, Windows]:
+    """All texts joined, and their windows. A window's anchor is the least hash of the shorter sequences in it, so equal windows have the same one."""
+    text = b"\n".join([b"", *texts, b""])
+    letters = np.frombuffer(text, np.uint8)
+    space = SPACES[letters]
+    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
+    first = np.searchsorted(starts, np.cumsum([1, *(len(t) + 1 for t in texts)]))
+    row = np.repeat(np.arange(len(texts)), np.diff(first))
+    at = np.flatnonzero(first[row + 1] - np.arange(len(row)) >= size)
+    if not at.size:
+        none = np.zeros(0, np.uint64)
+        return text, Windows(at, at, at, at, none, none, none)
+    words = word_hashes(letters, starts)
+    short = min(ANCHOR_WORDS, size)
+    anchor = least_of(rolling(words, short), size - short + 1)
+    row, found = row[at], rolling(words, size)[at]
     before, after = np.roll(found, 1), np.roll(found, -1)
-    before[start == 0] = 0
-    after[start == counts[row] - 1] = 0
-    return Windows(row, start, found, least[at], mixed(before * np.uint64(3) + after))
+    new = np.flatnonzero(np.diff(row, prepend=-1))
+    before[new], after[new - 1] = 0, 0
+    return text, Windows(row, at, starts[at], ends[at + size - 1], found, anchor[at], mixed(before * np.uint64(3) + after))
 
 
 def signed(values: np.ndarray) -> pa.Array:
@@ -94,9 +130,8 @@ def signed(values: np.ndarray) -> pa.Array:
 def anchors(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id`` and ``anchor`` of every document, an anchor about once for each stretch in which it is the least."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
-            found = windows([t.split() for t in batch.column("text").to_pylist()], hashes, size)
+            _, found = windows(batch.column("text").to_pylist(), size)
             new = np.ones(len(found.row), bool)
             new[1:] = (found.anchor[1:] != found.anchor[:-1]) | (found.row[1:] != found.row[:-1])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(found.row[new])), signed(found.anchor[new])], names=["doc_id", "anchor"])
@@ -109,70 +144,76 @@ def in_several(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
 
 
-def with_list(docs: DataFrame, rows: DataFrame, item) -> DataFrame:
-    """The documents that have ``rows``, with a list of them. The lists are as long as the document at most."""
-    lists = rows.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_list(item).alias("items"))
-    return docs.join(lists, F.col("doc_id") == F.col("of_id"))
+def lists_of(rows: DataFrame, item: Column | str) -> DataFrame:
+    """``of_id`` and ``items``, a list for each document, which is about as long as the document at most."""
+    return rows.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_list(item).alias("items"))
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``stored``, with Spark told to delete the query's shuffle files once it has ended, so that those of all steps don't add up."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return stored(df)
+    finally:
+        conf.set(name, before)
 
 
 def shared_windows(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``hash`` and ``around`` of all windows whose anchor several documents have."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
-            found = windows([t.split() for t in batch.column("text").to_pylist()], hashes, size)
+            _, found = windows(batch.column("text").to_pylist(), size)
             shared = np.isin(found.anchor.view(np.int64), batch.column("items").flatten().to_numpy())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(found.row[shared])), signed(found.hash[shared]), signed(found.around[shared])],
                                              names=["doc_id", "hash", "around"])
 
-    marks = stored(anchors(docs, size))
-    common = in_several(marks, "anchor").select(F.col("anchor").alias("common"))
-    marked = with_list(texts_as_bytes(docs, "doc_id"), marks.join(common, F.col("anchor") == F.col("common"), "left_semi"), "anchor")
+    marks = settled(anchors(docs, size))
+    common = settled(in_several(marks, "anchor").select(F.col("anchor").alias("common")))
+    shared = settled(lists_of(marks.join(common, F.col("anchor") == F.col("common"), "left_semi"), "anchor"))
+    marked = texts_as_bytes(docs, "doc_id").join(shared, F.col("doc_id") == F.col("of_id"))
     return marked.select("doc_id", "text", "items").mapInArrow(scan, f"doc_id {type_of(docs, 'doc_id')}, hash long, around long")
 
 
-def cut_phrases(words: list[bytes], found: Windows, firsts: dict[int, bool], size: int) -> Iterator[tuple[int, bytes]]:
-    """Phrases of one document: the hash of the first window and the text.
+def cut_phrases(text: bytes, found: Windows, alike: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """Cut phrases from ``text``: the row, the hash of the first window and the words.
 
-    ``firsts`` has the windows that this document is the first to have, and whether they stand between the same
+    ``found`` has the windows that their document is the first to have, and ``alike`` says whether they stand between the same
     neighbours everywhere. Only such windows are joined, so a phrase occurs as a whole wherever a part of it does.
     """
-    begin = last = -2
-    joined = False
-    for start, key in zip(found.start.tolist(), found.hash.view(np.int64).tolist(), strict=True):
-        if key not in firsts:
-            continue
-        if not (joined and firsts[key] and start == last + 1 and start - begin < PHRASE_WINDOWS):
-            if begin >= 0:
-                yield first, b" ".join(words[begin:last + size])
-            begin, first, joined = start, key, firsts[key]
-        last = start
-    if begin >= 0:
-        yield first, b" ".join(words[begin:last + size])
+    follows = (np.diff(found.word) == 1) & (np.diff(found.row) == 0) & alike[1:] & alike[:-1]
+    edges = [0, *(np.flatnonzero(~follows) + 1).tolist(), len(alike)]
+    for low, high in zip(edges, edges[1:], strict=False):
+        for at in range(low, high, PHRASE_WINDOWS):
+            words = text[found.begin[at]:found.end[min(at + PHRASE_WINDOWS, high) - 1]]
+            yield int(found.row[at]), int(found.hash[at].view(np.int64)), b" ".join(words.split())
 
 
 def repeated_phrases(docs: DataFrame, shared: DataFrame, size: int) -> DataFrame:
     """Phrases that occur in several documents: ``hash`` of the first window, ``phrase`` and ``first_id``, the first document with it."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in slices(batches):
-            texts = [t.split() for t in batch.column("text").to_pylist()]
-            found = windows(texts, hashes, size)
-            edges = np.searchsorted(found.row, np.arange(len(texts) + 1))
-            rows, keys, phrases = [], [], []
+            text, found = windows(batch.column("text").to_pylist(), size)
+            edges = np.searchsorted(found.row, np.arange(batch.num_rows + 1))
+            own, alike = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
             for k, items in enumerate(batch.column("items")):
-                own = Windows(*(column[edges[k]:edges[k + 1]] for column in found))
-                firsts = dict(zip(items.values.field("hash").to_pylist(), items.values.field("alike").to_pylist(), strict=True))
-                for key, phrase in set(cut_phrases(texts[k], own, firsts, size)):
-                    rows.append(k)
-                    keys.append(key)
-                    phrases.append(phrase)
+                firsts, same = (items.values.field(name).to_numpy(zero_copy_only=False) for name in ("hash", "alike"))
+                hashes, order = found.hash[edges[k]:edges[k + 1]].view(np.int64), np.argsort(firsts)
+                place = order[np.minimum(np.searchsorted(firsts, hashes, sorter=order), len(order) - 1)]
+                hit = np.flatnonzero(firsts[place] == hashes)
+                own.append(hit + edges[k])
+                alike.append(same[place[hit]])
+            firsts = np.concatenate(own)
+            phrases = set(cut_phrases(text, Windows(*(column[firsts] for column in found)), np.concatenate(alike)))
+            rows, keys, phrases = zip(*phrases, strict=True) if phrases else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(phrases, pa.binary()), batch.column("doc_id").take(pa.array(rows, pa.int64()))],
                                              names=["hash", "phrase", "first_id"])
 
     several = (shared.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"), F.min("around").alias("least"), F.max("around").alias("most"))
                .where("doc_id < last_id"))
-    firsts = with_list(texts_as_bytes(docs, "doc_id"), several, F.struct("hash", (F.col("least") == F.col("most")).alias("alike")))
+    lists = settled(lists_of(several, F.struct("hash", (F.col("least") == F.col("most")).alias("alike"))))
+    firsts = texts_as_bytes(docs, "doc_id").join(lists, F.col("doc_id") == F.col("of_id"))
     return firsts.select("doc_id", "text", "items").mapInArrow(scan, f"hash long, phrase binary, first_id {type_of(docs, 'doc_id')}")
 
 
@@ -225,10 +266,10 @@ def find_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
                                              names=["doc_id", "n_words", "n_removed", "kept"])
 
-    shared = stored(shared_windows(docs, size))
-    phrases = stored(repeated_phrases(docs, shared, size).withColumnRenamed("hash", "key"))
+    shared = settled(shared_windows(docs, size))
+    phrases = settled(repeated_phrases(docs, shared, size).withColumnRenamed("hash", "key"))
     occurring = shared.join(phrases, (F.col("hash") == F.col("key")) & (F.col("first_id") < F.col("doc_id")))
-    lists = stored(occurring.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set(F.struct("phrase", "first_id")).alias("items")))
+    lists = settled(lists_of(occurring.select("doc_id", "phrase", "first_id").distinct(), F.struct("phrase", "first_id")))
     texts = texts_as_bytes(docs, "doc_id").join(lists, F.col("doc_id") == F.col("of_id"), "left")
     return texts.select("doc_id", "text", "items").mapInArrow(
         scan, f"doc_id {type_of(docs, 'doc_id')}, n_words long, n_removed long, kept binary")
