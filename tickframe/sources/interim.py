@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +24,43 @@ def stored(df: DataFrame) -> DataFrame:
     planner the table's real size: it broadcasts a side of a join only when that is small.
     The files are deleted when the program ends.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "table")
+    return _stored_at(df, scratch_path(df.sparkSession, "table"))
+
+
+def _stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    delete_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    delete_at_exit(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Spark deletes the shuffle files of each query within once it has ended; those of many steps would add up otherwise."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``stored``, for jobs of many steps: the shuffle files of the query are deleted at once."""
+    with _shuffles_deleted(df.sparkSession):
+        return stored(df)
+
+
+@contextmanager
+def meanwhile(df: DataFrame) -> Iterator[DataFrame]:
+    """``settled`` for as long as the block lasts. What is built from the table must be stored within the block."""
+    path = scratch_path(df.sparkSession, "table")
+    with _shuffles_deleted(df.sparkSession):
+        table = _stored_at(df, path)
+    try:
+        yield table
+    finally:
+        _delete(df.sparkSession, path)
 
 
 def delete_at_exit(spark: SparkSession, path: str) -> None:
