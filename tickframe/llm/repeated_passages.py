@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.tables import read_table
 from tickframe.llm.tokens import slices, texts_as_bytes, type_of
-from tickframe.sources.interim import stored
+from tickframe.sources.interim import meanwhile, settled
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 7
@@ -146,18 +146,7 @@ def in_several(rows: DataFrame, key: str) -> DataFrame:
 
 def lists_of(rows: DataFrame, item: Column | str) -> DataFrame:
     """``of_id`` and ``items``, a list for each document, which is about as long as the document at most."""
-    return rows.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_list(item).alias("items"))
-
-
-def settled(df: DataFrame) -> DataFrame:
-    """``stored``, with Spark told to delete the query's shuffle files once it has ended, so that those of all steps don't add up."""
-    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name)
-    conf.set(name, "true")
-    try:
-        return stored(df)
-    finally:
-        conf.set(name, before)
+    return rows.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set(item).alias("items"))
 
 
 def shared_windows(docs: DataFrame, size: int) -> DataFrame:
@@ -169,9 +158,8 @@ def shared_windows(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(found.row[shared])), signed(found.hash[shared]), signed(found.around[shared])],
                                              names=["doc_id", "hash", "around"])
 
-    marks = settled(anchors(docs, size))
-    common = settled(in_several(marks, "anchor").select(F.col("anchor").alias("common")))
-    shared = settled(lists_of(marks.join(common, F.col("anchor") == F.col("common"), "left_semi"), "anchor"))
+    with meanwhile(anchors(docs, size)) as marks, meanwhile(in_several(marks, "anchor").select(F.col("anchor").alias("common"))) as common:
+        shared = settled(lists_of(marks.join(common, F.col("anchor") == F.col("common"), "left_semi"), "anchor"))
     marked = texts_as_bytes(docs, "doc_id").join(shared, F.col("doc_id") == F.col("of_id"))
     return marked.select("doc_id", "text", "items").mapInArrow(scan, f"doc_id {type_of(docs, 'doc_id')}, hash long, around long")
 
@@ -266,10 +254,10 @@ def find_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
                                              names=["doc_id", "n_words", "n_removed", "kept"])
 
-    shared = settled(shared_windows(docs, size))
-    phrases = settled(repeated_phrases(docs, shared, size).withColumnRenamed("hash", "key"))
-    occurring = shared.join(phrases, (F.col("hash") == F.col("key")) & (F.col("first_id") < F.col("doc_id")))
-    lists = settled(lists_of(occurring.select("doc_id", "phrase", "first_id").distinct(), F.struct("phrase", "first_id")))
+    with meanwhile(shared_windows(docs, size)) as shared:
+        phrases = settled(repeated_phrases(docs, shared, size).withColumnRenamed("hash", "key"))
+        occurring = shared.join(phrases, (F.col("hash") == F.col("key")) & (F.col("first_id") < F.col("doc_id")))
+        lists = settled(lists_of(occurring, F.struct("phrase", "first_id")))
     texts = texts_as_bytes(docs, "doc_id").join(lists, F.col("doc_id") == F.col("of_id"), "left")
     return texts.select("doc_id", "text", "items").mapInArrow(
         scan, f"doc_id {type_of(docs, 'doc_id')}, n_words long, n_removed long, kept binary")
