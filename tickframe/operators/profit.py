@@ -11,6 +11,8 @@ the chunked scan so one large run is still spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +46,13 @@ def missing_outcomes(kept: DataFrame, outcomes: DataFrame) -> DataFrame:
     return j.where(reason.isNotNull()).select("run_name", "sample_name", reason.alias("reason"))
 
 
-def equity_curve(trades: DataFrame, multiplier: int = POINT_VALUE) -> DataFrame:
+def equity_curve(trades: DataFrame, multiplier: int = POINT_VALUE, order: Sequence[str] = ("sample_name",)) -> DataFrame:
     """Trades in name order with per-trade profit, running profit and drawdown.
 
-    The peak starts at the first running value (a first loss is no drawdown).
+    ``order`` must tell a run's trades apart. The peak starts at the first running value (a first loss is no drawdown).
     """
     pnl = (F.col("if_trade") * F.lit(multiplier)).cast(MONEY)
-    curve = running_peak(trades.withColumn("pnl", pnl), ["run_name"], ["sample_name"],
+    curve = running_peak(trades.withColumn("pnl", pnl), ["run_name"], order,
                          F.col("pnl"), index="trade_index")
     return curve.select("run_name", F.col("trade_index").cast("bigint").alias("trade_index"),
                         "sample_name", "pnl",
@@ -58,6 +60,15 @@ def equity_curve(trades: DataFrame, multiplier: int = POINT_VALUE) -> DataFrame:
                         F.col("drawdown").cast(MONEY).alias("drawdown"))
 
 
+def curve_figures(curve: DataFrame) -> DataFrame:
+    """Trades, profit, win rate and maximum drawdown of each run's ``equity_curve``."""
+    return (curve.groupBy("run_name")
+            .agg(F.count(F.lit(1)).alias("n_trades"),
+                 F.sum("pnl").cast(MONEY).alias("profit"),
+                 (F.count_if(F.col("pnl") > 0) / F.count(F.lit(1))).alias("win_rate"),
+                 F.max("drawdown").cast(MONEY).alias("max_drawdown")))
+
+
 def profit_report(signals: DataFrame, outcomes: DataFrame, prefix: str = "TXF",
                   multiplier: int = POINT_VALUE) -> DataFrame:
     """Per run: trades, profit, win rate, maximum drawdown and missing outcomes.
@@ -67,12 +78,7 @@ def profit_report(signals: DataFrame, outcomes: DataFrame, prefix: str = "TXF",
     """
     kept = kept_signals(signals, prefix)
     trades = attach_outcomes(kept, outcomes)
-    curve = equity_curve(trades, multiplier)
-    per_run = (curve.groupBy("run_name")
-               .agg(F.count(F.lit(1)).alias("n_trades"),
-                    F.sum("pnl").alias("profit"),
-                    (F.count_if(F.col("pnl") > 0) / F.count(F.lit(1))).alias("win_rate"),
-                    F.max("drawdown").alias("max_drawdown")))
+    per_run = curve_figures(equity_curve(trades, multiplier))
     missing = missing_outcomes(kept, outcomes).groupBy("run_name").agg(
         F.count(F.lit(1)).alias("n_missing"))
     runs = signals.select("run_name").distinct()

@@ -35,22 +35,35 @@ def _first_side(side: str, value: str) -> Column:
     return F.min_by(value, F.when(F.col("side") == side, F.col("row_id")))
 
 
+def _paired(log: DataFrame, *more: Column) -> DataFrame:
+    """The first entry and the first exit of each trade, side by side; ``more`` aggregates see ``type`` and ``side`` too."""
+    typed = log.select("log_name", "trade_no", "row_id", "price_twd", "type",
+                       trade_side("type").alias("side"), parse_log_time("date_time").alias("ts"))
+    return typed.groupBy("log_name", "trade_no").agg(
+        _first_side("Entry", "price_twd").alias("entry_price"), _first_side("Entry", "ts").alias("entry_ts"),
+        _first_side("Exit", "price_twd").alias("exit_price"), _first_side("Exit", "ts").alias("exit_ts"), *more)
+
+
 def round_trips(log: DataFrame) -> DataFrame:
     """Per trade: price difference (exit - entry) and holding time in minutes.
 
     A trade missing a side, a price or a time keeps its row with NULLs.
     """
-    typed = log.select("log_name", "trade_no", "row_id", "price_twd",
-                       trade_side("type").alias("side"), parse_log_time("date_time").alias("ts"))
-    pairs = typed.groupBy("log_name", "trade_no").agg(
-        _first_side("Entry", "price_twd").alias("entry_price"), _first_side("Entry", "ts").alias("entry_ts"),
-        _first_side("Exit", "price_twd").alias("exit_price"), _first_side("Exit", "ts").alias("exit_ts"))
-    return pairs.select(
+    return _paired(log).select(
         "log_name", "trade_no",
         (F.col("exit_price") - F.col("entry_price")).alias("price_diff"),
         minutes_between("entry_ts", "exit_ts").alias("duration_minutes"))
 
 
+def long_trips(log: DataFrame) -> DataFrame:
+    """Round trips that bought first, with their entry time: only those with both prices and a readable entry time."""
+    pairs = _paired(log, _first_side("Entry", "type").alias("entry_type"))
+    trips = pairs.select("log_name", "trade_no", "entry_ts", "entry_type",
+                         (F.col("exit_price") - F.col("entry_price")).alias("price_diff"))
+    return (trips.where(F.col("price_diff").isNotNull() & F.col("entry_ts").isNotNull() & F.col("entry_type").contains("Long"))
+            .drop("entry_type"))
+
+
 def unmatched_trades(log: DataFrame) -> DataFrame:
     """Trades without an entry row, without an exit row, or without both."""
     side = trade_side("type")

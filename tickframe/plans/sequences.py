@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators import blocks as B
 from tickframe.plans.market import TRADES_CTE, stored_trades, trades
+from tickframe.sources.files import name_files, read_class_folders, write_csv_per_key
+from tickframe.sources.interim import scratch_path
 
 
 def label_tick_blocks(spark: SparkSession, data_dir: str, n: int = 7500) -> DataFrame:
@@ -67,6 +69,24 @@ def write_blocks(spark: SparkSession, data_dir: str, path: str, n: int = 7500) -
         .partitionBy("year", "symbol").parquet(path)
 
 
+def write_split_folders(spark: SparkSession, data_dir: str, path: str | None = None, n: int = 7500, seed: int = 42) -> DataFrame:
+    """Write each labelled block as ``<year>/<split>/<label>/<sample_id>.csv`` and read the folders back, one row per line.
+
+    This is the layout that sequence training reads. A file holds ``n`` ticks, so numbering its lines is a small task.
+    """
+    root = path or scratch_path(spark, "split-folders")
+    numbered, blocks, assigned = _fitted(spark, data_dir, n, seed)
+    named = assigned.join(blocks.select(*B.BLOCK_KEYS, "sample_id"), B.BLOCK_KEYS)
+    ticks = numbered.join(named, B.BLOCK_KEYS).withColumnsRenamed({"price": "Price", "quantity": "Quantity"})
+    folders, parts = ["year", "split", "label", "sample_id"], scratch_path(spark, "split-parts")
+    write_csv_per_key(ticks, parts, folders, ["tick_no"], ["Price", "Quantity"])
+    name_files(spark, parts, root, folders)
+    lines = Window.partitionBy("sample_id").orderBy("_block", "row_in_file")
+    return read_class_folders(spark, root, above="year").select(
+        F.col("year").cast("int").alias("year"), "split", "label", "sample_id", F.row_number().over(lines).alias("position"),
+        F.col("Price").alias("price"), F.col("Quantity").alias("quantity"))
+
+
 # Reference SQL (DuckDB) for the jobs above, at the default block size.
 def blocks_cte(n: int = 7500) -> str:
     return TRADES_CTE + rf""",
@@ -103,6 +123,15 @@ SELECT symbol, block_no, sample_id, first_ts, last_ts, n_ticks, first_price, las
 SPLIT_BY_CONTRACT_SQL = "WITH " + blocks_cte() + r"""
 SELECT symbol, block_no, year, label, split FROM assigned"""
 
+def split_folders_sql(n: int = 7500) -> str:
+    return "WITH " + blocks_cte(n) + r"""
+SELECT a.year, a.split, a.label, a.sample_id, row_number() OVER (PARTITION BY symbol, block_no ORDER BY n.ts, n.seq) AS position,
+       n.price, n.quantity
+FROM assigned a JOIN numbered n USING (symbol, block_no)"""
+
+
+WRITE_SPLIT_FOLDERS_SQL = split_folders_sql()
+
 FIT_SCALER_SQL = "WITH " + blocks_cte() + r""",
 t AS (SELECT n.* FROM numbered n JOIN assigned a USING (symbol, block_no) WHERE a.split = 'train'),
 s AS (SELECT count(*) AS n, avg(CAST(price AS DOUBLE)) AS pm, stddev_pop(CAST(price AS DOUBLE)) AS ps,

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.operators import profit as P
+from tickframe.sources.files import read_first_rows
 from tickframe.sources.tables import sample_outcomes, trade_signals
 
 
@@ -13,6 +15,12 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.attach_outcomes(kept, sample_outcomes(spark, data_dir))
 
 
+def outcomes_in_files(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome of each sample in a tree ``<contract>/<sample_name>.csv``: the value on its first line, whatever follows."""
+    found = read_first_rows(spark, root, "line int, if_trade decimal(18,4)")
+    return found.select(F.col("folder").alias("contract"), F.col("name").alias("sample_name"), "if_trade")
+
+
 def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traded TXF signal with its outcome in points."""
     return _trades(spark, data_dir)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.columns import parse_log_time
 from tickframe.operators import trades as T
-from tickframe.sources.files import ROUND_TRIP_COLUMNS, write_report_csv
+from tickframe.sources.files import ROUND_TRIP_COLUMNS, read_csv_lines, write_ordered_csv, write_report_csv
+from tickframe.sources.interim import scratch_path
 from tickframe.sources.tables import trade_log
 
 
@@ -35,6 +36,18 @@ def write_round_trips(trips: DataFrame, path: str) -> None:
     write_report_csv(out, path, partition_by="log_name", order_by=["log_name", names["trade_no"]])
 
 
+def round_trip_files(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write each log's round trips as one CSV, in the order in which the log first mentions the trades, and read the files back."""
+    root = path or scratch_path(spark, "round-trips")
+    log = trade_log(spark, data_dir)
+    firsts = log.groupBy("log_name", "trade_no").agg(F.min("row_id").alias("first_row_id"))
+    trips = T.round_trips(log).join(firsts, ["log_name", "trade_no"])
+    write_ordered_csv(trips, root, "log_name", ["first_row_id"], ROUND_TRIP_COLUMNS)
+    lines = read_csv_lines(spark, root, "`Trade` bigint, `Price Difference TWD` decimal(19,2), `Duration (Minutes)` double")
+    return lines.select(F.regexp_replace("file_name", r"\.csv$", "").alias("log_name"), "line_no",
+                        *(F.col(f"`{theirs}`").alias(ours) for theirs, ours in ROUND_TRIP_COLUMNS.items()))
+
+
 def round_trip_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log, price-difference and holding-time histograms with every bin."""
     return T.histograms(T.round_trips(trade_log(spark, data_dir)))
@@ -102,6 +115,11 @@ PARSE_LOG_TIMES_SQL = "WITH " + TIMES_CTE + "\nSELECT row_id, log_name, trade_no
 
 ROUND_TRIP_REPORT_SQL = "WITH " + TRIPS_CTE + "\nSELECT * FROM trips"
 
+ROUND_TRIP_FILES_SQL = "WITH " + TRIPS_CTE + r""",
+f AS (SELECT log_name, trade_no, min(row_id) AS r FROM trade_log GROUP BY 1, 2)
+SELECT log_name, row_number() OVER (PARTITION BY log_name ORDER BY r) AS line_no, trade_no, price_diff, duration_minutes
+FROM trips JOIN f USING (log_name, trade_no)"""
+
 UNMATCHED_TRADES_SQL = "WITH " + TRIPS_CTE + r"""
 SELECT log_name, trade_no,
        CASE WHEN n_entry = 0 AND n_exit = 0 THEN 'both' WHEN n_entry = 0 THEN 'entry' ELSE 'exit' END AS missing
