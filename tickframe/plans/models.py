@@ -14,8 +14,10 @@ from tickframe.operators import encode as E
 from tickframe.operators import metrics as Mx
 from tickframe.operators import windows as W
 from tickframe.operators import models as M
+from tickframe.operators.features import describe_windows
 from tickframe.plans.market import stored_trades
 from tickframe.session import checkpoint_dir
+from tickframe.sources.interim import stored
 
 
 def samples_for_training(spark: SparkSession, data_dir: str, dataset: str = "angular",
@@ -93,3 +95,10 @@ def tune_class_weight(spark: SparkSession, data_dir: str, weights=(3.0, 4.0, 8.0
     best = F.max_by(F.col("g"), F.struct(F.coalesce(F.col("auc"), F.lit(-1.0)), -F.col("g")))
     return results.select(F.col("g").alias("weight"), "n_pos", "n_neg", F.col("auc").alias("val_auc"),
                           (F.col("g") == best.over(Window.partitionBy())).alias("chosen"))
+
+
+def train_window_classifier(trades: DataFrame, model_path: str, weight: float = 1.0) -> None:
+    """Fit the up-trend classifier on what all labelled windows' trades look like, and save it for scoring live windows."""
+    labelled = W.label_time_windows(trades, with_ticks=False).select(*W.WINDOW_KEYS, "label")
+    samples = stored(describe_windows(trades).join(labelled, W.WINDOW_KEYS).withColumn("split", F.lit("train")))
+    M.fit_classifier(samples, weight).save(model_path)
