@@ -11,6 +11,7 @@ The steps, each on what the one before it has left:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 from typing import NamedTuple
 
 import ahocorasick
@@ -27,8 +28,8 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 7
 #: A phrase is cut after so many windows; the next begins with the window after that.
 PHRASE_WINDOWS = 1_000
-#: Characters of phrases in one automaton, which needs about 80 bytes for each.
-AUTOMATON_CHARACTERS = 2_000_000
+#: Words of phrases in one automaton, which needs about 100 bytes for each.
+AUTOMATON_WORDS = 500_000
 #: Words hashed at a time, so that the numbers in between stay in the processor's cache.
 BLOCK_WORDS = 50_000
 FACTOR = 0x9E3779B97F4A7C15
@@ -205,16 +206,20 @@ def repeated_phrases(docs: DataFrame, shared: DataFrame, size: int) -> DataFrame
     return firsts.select("doc_id", "text", "items").mapInArrow(scan, f"hash long, phrase binary, first_id {type_of(docs, 'doc_id')}")
 
 
-def automata(phrases: dict[bytes, int]) -> Iterator[ahocorasick.Automaton]:
-    """Automata for ``phrases`` and their values, each of a bounded size."""
-    machine, characters = ahocorasick.Automaton(), 0
+def automata(phrases: dict[bytes, int], numbers: dict[bytes, int]) -> Iterator[ahocorasick.Automaton]:
+    """Automata for ``phrases`` and their values, each of a bounded size. Their letters are whole words, numbered in ``numbers``."""
+    def empty() -> ahocorasick.Automaton:
+        return ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+
+    machine, size = empty(), 0
     for phrase, value in phrases.items():
-        machine.add_word(f" {phrase.decode('latin-1')} ", (len(phrase) + 1, value))
-        characters += len(phrase)
-        if characters > AUTOMATON_CHARACTERS:
+        words = tuple([numbers.setdefault(word, len(numbers) + 1) for word in phrase.split(b" ")])
+        machine.add_word(words, (len(words), value))
+        size += len(words)
+        if size > AUTOMATON_WORDS:
             machine.make_automaton()
             yield machine
-            machine, characters = ahocorasick.Automaton(), 0
+            machine, size = empty(), 0
     if len(machine):
         machine.make_automaton()
         yield machine
@@ -238,18 +243,18 @@ def find_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             phrases = dict(zip(items.field("phrase").to_pylist(), items.field("first_id").to_pylist(), strict=True))
             touched = np.flatnonzero(batch.column("items").is_valid().to_numpy(zero_copy_only=False)).tolist()
             edges = {k: np.zeros(len(texts[k]) + 1, np.int64) for k in touched}
-            lines = {k: f" {b' '.join(texts[k]).decode('latin-1')} " for k in touched}
-            spaces = {k: np.flatnonzero(np.frombuffer(lines[k].encode("latin-1"), np.uint8) == 32) for k in touched}
-            for machine in automata(phrases):
+            numbers: dict[bytes, int] = {}
+            for machine in automata(phrases, numbers):
                 for k in touched:
-                    if found := [(end - length, end) for end, (length, first) in machine.iter(lines[k]) if first < ids[k]]:
-                        begin, end = np.searchsorted(spaces[k], np.array(found).T)
-                        np.add.at(edges[k], begin, 1)
-                        np.add.at(edges[k], end, -1)
+                    line = tuple([numbers.get(word, 0) for word in texts[k]])
+                    for end, (length, first) in machine.iter(line):
+                        if first < ids[k]:
+                            edges[k][end + 1 - length] += 1
+                            edges[k][end + 1] -= 1
             kept, removed = [b" ".join(words) for words in texts], [0] * len(texts)
             for k in touched:
                 stays = np.cumsum(edges[k][:-1]) == 0
-                kept[k] = b" ".join(texts[k][i] for i in np.flatnonzero(stays).tolist())
+                kept[k] = b" ".join(compress(texts[k], stays.tolist()))
                 removed[k] = len(stays) - int(stays.sum())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
                                              names=["doc_id", "n_words", "n_removed", "kept"])

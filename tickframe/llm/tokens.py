@@ -10,7 +10,6 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -108,11 +107,18 @@ class WordCoder(dict):
                 yield b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
 def word_coder(path: str) -> WordCoder:
-    """One coder per Python worker, kept from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordCoder(path)
+    """One coder per Python worker, kept from task to task.
+
+    The worker's copy of this module is made anew for each task, where the library isn't installed. So the coder is kept with
+    a module that stays, and found there by its path.
+    """
+    kept = vars(tiktoken).setdefault("_word_coders", {})
+    if path not in kept:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        kept.clear()
+        kept[path] = WordCoder(path)
+    return kept[path]
 
 
 def type_of(df: DataFrame, column: str) -> str:
