@@ -87,3 +87,11 @@ def test_histogram_answers_every_limit(documents, spark):
         assert r["docs_cut"] == sum(c > r["context"] for c in counts)
     assert {r["share"]: r["tokens"] for r in lengths.length_quantiles(table, [0.5, 1.0]).collect()} == {0.5: counts[3], 1.0: counts[-1]}
     assert lengths.length_histogram(lengths.token_lengths(docs.limit(0))).count() == 0
+
+
+def test_long_documents_spread_over_several_tasks(documents, monkeypatch):
+    """Groups are sized by pieces: few documents of many pieces each don't meet in one task."""
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 50)
+    docs = documents(*[(i, "many words " * 2_000) for i in range(20)])
+    assert packing.packing_groups(docs, 64) == 35
+    assert packing.packing_groups(docs.limit(0), 64) == 1

@@ -70,6 +70,12 @@ def place_pieces(pieces: DataFrame, groups: int, room: int = SEQUENCE_TOKENS) ->
     return pieces.repartition(groups, "doc_id", "piece").mapInArrow(pack, f"{schema}, sequence_id long, offset long")
 
 
+def packing_groups(docs: DataFrame, room: int) -> int:
+    """Tasks to deal the pieces to, by an estimate of their number: a token has about four bytes, a long document many pieces."""
+    pieces = F.sum(F.lit(1) + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / (4 * room))).alias("pieces")
+    return -(-int(docs.agg(pieces).first()[0] or 0) // PIECES_PER_GROUP) or 1
+
+
 def pack_documents(docs: DataFrame, room: int = SEQUENCE_TOKENS, tokenizer: str | None = None) -> DataFrame:
     """Where each document's tokens go: one row per piece of a document.
 
@@ -77,7 +83,7 @@ def pack_documents(docs: DataFrame, room: int = SEQUENCE_TOKENS, tokenizer: str
     ``length``, ``ids_crc32`` (a digest of the piece's ids), ``sequence_id`` and ``offset``.
     The ids themselves do not move: ``packed_sequences`` builds the sequences.
     """
-    groups = -(-docs.count() // PIECES_PER_GROUP) or 1
+    groups = packing_groups(docs, room)
     pieces = token_pieces(docs, room, tokenizer)
     return place_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), groups, room)
 
@@ -88,7 +94,7 @@ def packed_sequences(docs: DataFrame, room: int = SEQUENCE_TOKENS, tokenizer: st
     ``parts`` lists each piece's ``offset``, ``doc_id``, ``piece``, ``start`` and ``length``. Ids of documents may
     repeat: the tokens travel with their piece. A sequence holds at most ``room`` pieces, which bounds each group.
     """
-    groups = -(-docs.count() // PIECES_PER_GROUP) or 1
+    groups = packing_groups(docs, room)
     placed = place_pieces(token_pieces(docs, room, tokenizer), groups, room)
     part = F.struct("offset", "doc_id", "piece", "start", "length", "ids")
     grouped = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), F.sort_array(F.collect_list(part)).alias("parts"))
