@@ -187,6 +187,23 @@ def averaged_angular_fields(windows: DataFrame, size: int) -> DataFrame:
     return fields.select(*KEYS, F.lit(size).alias("size"), data.alias("data"))
 
 
+def averaged_markov_fields(windows: DataFrame, size: int) -> DataFrame:
+    """Markov fields of the windows with more than two ticks, averaged over ``size`` x ``size`` equal areas.
+
+    The mean of an area is the bin shares of its two stretches of ticks times the transition matrix, so every tick counts
+    and no ``n * n`` field is built. Output: ``source, sample_id, size, data``, price plane first, then quantity.
+    """
+    m = _matrices(windows)
+    fields = []
+    for name in ("price", "quantity"):
+        bins, shares, reached = F.col(f"{name}_bins"), F.col(f"_{name}_s"), F.col(f"_{name}_r")
+        m = m.withColumn(f"_{name}_s", A.pinned(bins, A.stretch_shares(bins, F.col("n"), size)))
+        m = m.withColumn(f"_{name}_r", A.pinned(shares, A.reached_shares(shares, F.col(f"{name}_w"))))
+        m = m.withColumn(f"_{name}_f", A.pinned(shares, A.field_of_shares(shares, reached)))
+        fields.append(f"_{name}_f")
+    return m.select(*KEYS, F.lit(size).alias("size"), F.concat(*fields).alias("data"))
+
+
 def markov_field_dataset(windows: DataFrame, seed: int = 42,
                          light: DataFrame | None = None) -> DataFrame:
     """Three-channel Markov fields with exact splits stratified by label.

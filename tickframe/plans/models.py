@@ -102,3 +102,32 @@ def train_window_classifier(trades: DataFrame, model_path: str, weight: float =
     labelled = W.label_time_windows(trades, with_ticks=False).select(*W.WINDOW_KEYS, "label")
     samples = stored(describe_windows(trades).join(labelled, W.WINDOW_KEYS).withColumn("split", F.lit("train")))
     M.fit_classifier(samples, weight).save(model_path)
+
+
+def compare_field_encodings(spark: SparkSession, data_dir: str, path: str | None = None, size: int = 8, seed: int = 42,
+                            threshold: float = 0.5) -> DataFrame:
+    """Fit the classifier on angular and on Markov fields of the same windows and score the held-out ones with both.
+
+    Fields are averaged over ``size`` x ``size`` areas, so every tick bears on them. Writes both models (``<encoding>``) and
+    the table ``comparison`` with accuracy and ROC AUC per encoding and split below ``path``. Returns one row per encoding and
+    validation or test window.
+    """
+    root = path or _model_dir(spark, None)
+    market = stored_trades(spark, data_dir)
+    light = W.label_time_windows(market, with_ticks=False).where("n_ticks > 2")
+    assigned = stored(E.angular_splits(None, seed, light).select(*E.KEYS, "split", "label"))
+    windows = stored(E.encodable_windows(market))
+    scored = None
+    for encoding, fields in (("angular", E.averaged_angular_fields), ("markov", E.averaged_markov_fields)):
+        features = fields(windows, size).select(*E.KEYS, F.slice("data", 1, 2 * size * size).alias("features"))
+        samples = stored(assigned.join(features, E.KEYS))
+        M.fit_classifier(samples, weight=1.0).save(f"{root}/{encoding}")
+        rows = M.score(LogisticRegressionModel.load(f"{root}/{encoding}"), samples.where("split != 'train'"), threshold)
+        rows = rows.withColumn("encoding", F.lit(encoding))
+        scored = rows if scored is None else scored.unionByName(rows)
+    scored = stored(scored.select("encoding", "source", "sample_id", "split", "label", "p_up", "prediction"))
+    groups = ["encoding", "split"]
+    accuracy = scored.groupBy(*groups).agg((100 * F.avg((F.col("prediction") == is_up("label")).cast("double"))).alias("accuracy_pct"))
+    auc = Mx.auc_table(Mx.score_cells(scored.withColumn("y", is_up("label")).withColumn("pred", F.col("prediction")).withColumn("loss", F.lit(0.0)), groups), groups)
+    accuracy.join(auc, groups, "left").write.parquet(f"{root}/comparison")
+    return scored
