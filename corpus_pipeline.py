@@ -31,9 +31,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without(docs, scores.where("score >= 0.5"))
 
 
+def rows_once(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that share both id and text. Only rows whose id stands several times are compared."""
+    several = stored(docs.groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1 AND repeated_id IS NOT NULL"))
+    same = F.col("doc_id") == F.col("repeated_id")
+    return docs.join(several, same, "left_anti").union(docs.join(several, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with identical texts."""
-    return without(docs, find_exact_copies(docs).where("NOT kept"))
+    """Keep one document of each group with identical texts, and one row of a repeated one."""
+    return without(rows_once(docs), find_exact_copies(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
