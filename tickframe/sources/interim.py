@@ -5,12 +5,15 @@ from __future__ import annotations
 import atexit
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.session import checkpoint_dir
 
+#: Rows that travel to and from Python at once. Whole texts are long, and both sides keep the memory of their largest batch.
+BATCH_ROWS = 1_000
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder name on the shared checkpoint folder."""
@@ -28,23 +31,28 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def _stored_at(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    with _setting(df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):
+        df.write.parquet(path)
     delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
-    """Spark deletes the shuffle files of each query within once it has ended; those of many steps would add up otherwise."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for as long as the block lasts."""
     before = spark.conf.get(name)
-    spark.conf.set(name, "true")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+def _shuffles_deleted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark deletes the shuffle files of each query within once it has ended; those of many steps would add up otherwise."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``stored``, for jobs of many steps: the shuffle files of the query are deleted at once."""
     with _shuffles_deleted(df.sparkSession):
