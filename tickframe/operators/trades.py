@@ -64,6 +64,17 @@ def long_trips(log: DataFrame) -> DataFrame:
             .drop("entry_type"))
 
 
+def earned_trips(log: DataFrame) -> DataFrame:
+    """Every trade with its times and the ``points`` it earned, which a short trade earns when the price falls.
+
+    ``points`` is null where a price or a time is missing.
+    """
+    pairs = _paired(log, _first_side("Entry", "type").alias("entry_type"))
+    rise = F.when(F.col("entry_ts").isNotNull() & F.col("exit_ts").isNotNull(), F.col("exit_price") - F.col("entry_price"))
+    return pairs.select("log_name", "trade_no", "entry_ts", "exit_ts",
+                        F.when(F.col("entry_type").contains("Short"), -rise).otherwise(rise).alias("points"))
+
+
 def unmatched_trades(log: DataFrame) -> DataFrame:
     """Trades without an entry row, without an exit row, or without both."""
     side = trade_side("type")
