@@ -42,3 +42,11 @@ def test_averaged_fields_equal_those_of_single_windows(windows):
     want = {r["sample_id"]: r["f"] for r in means.select("sample_id", A.field_of_pairs(F.col("m")).alias("f")).collect()}
     got = E.averaged_angular_fields(windows, 5).collect()
     assert len(got) == 7 and all(r["data"][:25] == [(g + 1) / 2 for g in want[r["sample_id"]]] for r in got)
+
+
+def test_normalized_fields_keep_batches_apart(windows):
+    fields = E.resized_angular_fields(windows, 6).cache()
+    want = {r["sample_id"]: r["data"] for r in fields.select("sample_id", A.normalize_planes(F.col("data"), F.col("size")).alias("data")).collect()}
+    got = {r["sample_id"]: r["data"] for r in E.normalize_channels(fields).collect()}
+    assert len(got) == 7 and got == want
+    assert "MapInArrow" in E.normalize_channels(fields)._jdf.queryExecution().toString()
