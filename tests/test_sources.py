@@ -167,6 +167,15 @@ def test_samples_with_one_name_keep_a_file_each(spark, data_root, scratch):
     assert sorted(map(str, (tuple(map(tuple_of, r)) for r in back.collect()))) == sorted(map(str, (tuple(map(tuple_of, r)) for r in same.collect())))
 
 
+def test_small_files_stand_in_place_with_their_lines_in_order(spark, scratch):
+    rows = spark.range(60).select(F.concat(F.lit("k "), F.col("id") % 5).alias("key"), (-F.col("id")).alias("place"), F.when(F.col("id") > 4, 'a "b", c').alias("text"))
+    files.write_small_csvs(rows, scratch + "/small", ["key"], F.concat(F.lit("x/"), "key", F.lit(".csv")), ["place"], ["place", "text"])
+    assert sorted(os.listdir(scratch + "/small/x")) == [f"k {i}.csv" for i in range(5)]
+    with open(scratch + "/small/x/k 3.csv") as file:
+        lines = file.read().split("\n")
+    assert lines[:2] == ["place,text", '-58,"a ""b"", c"'] and lines[-2:] == ["-3,", ""] and len(lines) == 14
+
+
 def tuple_of(value):
     return [tuple(v) for v in value] if isinstance(value, list) else value
 
