@@ -24,7 +24,7 @@ def samples_for_training(spark: SparkSession, data_dir: str, dataset: str = "ang
                          size: int = 16, n: int = 7500, seed: int = 42) -> DataFrame:
     """Samples with fixed-length ``features``, from angular fields or sequences.
 
-    The result is checkpointed: fitting reads it many times and scoring once
+    The result is stored: fitting reads it many times and scoring once
     more, and the encodings behind it are costly to recompute.
     """
     if dataset == "angular":
@@ -32,18 +32,17 @@ def samples_for_training(spark: SparkSession, data_dir: str, dataset: str = "ang
         # the fields averaged over ``size`` x ``size`` equal areas.
         t = stored_trades(spark, data_dir)
         assigned = E.angular_splits(None, seed, W.label_time_windows(t, with_ticks=False))
-        fields = E.averaged_angular_fields(E.encodable_windows(t), size)
-        samples = (assigned.join(fields, E.KEYS, "inner")
-                   .select("sample_id", "source", "split", "label",
-                           F.slice("data", 1, 2 * size * size).alias("features")))
+        # The split is joined to the ticks, which are far smaller than the fields.
+        windows = E.encodable_windows(t).drop("label").join(assigned.select(*E.KEYS, "split", "label"), E.KEYS)
+        fields = E.averaged_angular_fields(windows, size, ["sample_id", "source", "split", "label"])
+        samples = fields.select("sample_id", "source", "split", "label", F.slice("data", 1, 2 * size * size).alias("features"))
     elif dataset == "sequence":
         from tickframe.plans.sequences import sequence_dataset
         samples = sequence_dataset(spark, data_dir, n, seed) \
             .select("sample_id", F.col("symbol").alias("source"), "split", "label", "features")
     else:
         raise ValueError("dataset must be 'angular' or 'sequence'")
-    checkpoint_dir(spark)
-    return samples.checkpoint(eager=True)
+    return stored(samples)
 
 
 def _model_dir(spark: SparkSession, model_path: str | None) -> str:
