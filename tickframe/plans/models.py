@@ -115,11 +115,10 @@ def compare_field_encodings(spark: SparkSession, data_dir: str, path: str | None
     market = stored_trades(spark, data_dir)
     light = W.label_time_windows(market, with_ticks=False).where("n_ticks > 2")
     assigned = stored(E.angular_splits(None, seed, light).select(*E.KEYS, "split", "label"))
-    windows = stored(E.encodable_windows(market))
+    windows = stored(E.encodable_windows(market).drop("label").join(assigned, E.KEYS))
     scored = None
     for encoding, fields in (("angular", E.averaged_angular_fields), ("markov", E.averaged_markov_fields)):
-        features = fields(windows, size).select(*E.KEYS, F.slice("data", 1, 2 * size * size).alias("features"))
-        samples = stored(assigned.join(features, E.KEYS))
+        samples = stored(fields(windows, size, assigned.columns).select(*assigned.columns, F.slice("data", 1, 2 * size * size).alias("features")))
         M.fit_classifier(samples, weight=1.0).save(f"{root}/{encoding}")
         rows = M.score(LogisticRegressionModel.load(f"{root}/{encoding}"), samples.where("split != 'train'"), threshold)
         rows = rows.withColumn("encoding", F.lit(encoding))
