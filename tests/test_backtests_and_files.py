@@ -91,3 +91,12 @@ def test_first_rows_of_small_files(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_bytes(text.encode())
     got = {f"{r['contract']}/{r['sample_name']}": r["if_trade"] for r in signals.outcomes_in_files(spark, str(tmp_path)).collect()}
     assert {k: v and float(v) for k, v in got.items()} == {"A/A_1": 2.5, "A/A_2": None, "B/B_1": None}
+
+
+def test_many_small_files_need_few_tasks(spark, tmp_path):
+    (tmp_path / "A").mkdir()
+    for k in range(600):
+        (tmp_path / f"A/A_{k}.csv").write_text(f"line,if_trade\n1,{k}\n" if k else "")
+    found = signals.outcomes_in_files(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(int(r["if_trade"]) for r in found.collect()) == list(range(1, 600))
