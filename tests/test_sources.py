@@ -81,6 +81,7 @@ def test_class_folders(spark, scratch):
     df = files.read_class_folders(spark, scratch)
     got = Counter((r["split"], r["label"], r["sample_id"]) for r in df.collect())
     assert got == Counter({k: len(v) for k, v in layout.items()})
+    assert "regexp" not in df._jdf.queryExecution().toString()  # patterns on every line's path took most of the time
 
 
 def test_field_image_listing(spark, scratch):
