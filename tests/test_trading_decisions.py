@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tickframe.plans import day_files, strategies, trading
+from tickframe.operators.ticks import clean_with_quarantine
 from tickframe.sources.files import read_day_file_lines
 
 DAY = dt.datetime(2024, 1, 2, 9)
@@ -100,3 +101,15 @@ def test_consensus_writes_sorted_signals_and_a_report(spark, sf001, tmp_path):
     traded = [r["if_trade"] for r in rows if r["prediction"] == "Do action" and r["sample_name"].startswith("TXF") and r["if_trade"] is not None]
     report = spark.read.option("header", True).csv(str(tmp_path / "report")).first()
     assert int(report["n_trades"]) == len(traded) and float(report["profit"]) == float(200 * sum(traded))
+
+
+def test_marks_are_thinned_out_before_the_shuffle(spark):
+    rows = [(n, f"{n % 2}.tsv", "20240102", "TXFB4", "100", str(n % 7), str(n % 50), "09:00:00.5") for n in range(400)]
+    raw = spark.createDataFrame(rows, "seq long, source string, trade_date string, symbol string, price string, quantity string, match_id string, trade_time string")
+    found, _ = clean_with_quarantine(raw, many_parts=True)
+    best = {}
+    for n, source, *_, quantity, mark, _ in rows:
+        best[source, mark] = min(best.get((source, mark), (0, n)), (-int(quantity), n))
+    assert sorted(r["seq"] for r in found.collect()) == sorted(n for _, n in best.values())
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Partial" in plan and "REPARTITION" not in found._jdf.queryExecution().executedPlan().toString()
