@@ -10,14 +10,18 @@ prediction is ``p_up > threshold``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import is_up
+from tickframe.functions.fields import planes_of_means
+from tickframe.operators import logistic
 
 
 def training_frame(samples: DataFrame, weight: float = 4.0) -> DataFrame:
@@ -32,10 +36,45 @@ def training_frame(samples: DataFrame, weight: float = 4.0) -> DataFrame:
 def fit_classifier(samples: DataFrame, weight: float = 4.0, max_iter: int = 50,
                    reg_param: float = 0.01) -> LogisticRegressionModel:
     """Class-weighted logistic regression on the ``train`` rows."""
-    train = training_frame(samples.where(F.col("split") == "train"), weight)
-    lr = LogisticRegression(featuresCol="vec", labelCol="y", weightCol="weight",
-                            maxIter=max_iter, regParam=reg_param, standardization=True)
-    return lr.fit(train)
+    return fit_classifiers(samples, [weight], max_iter, reg_param)[0]
+
+
+def fit_classifiers(samples: DataFrame, weights: Sequence[float], max_iter: int = 50,
+                    reg_param: float = 0.01) -> list[LogisticRegressionModel]:
+    """One :func:`fit_classifier` per up-trend weight, all from the same passes over the ``train`` rows."""
+    return [stages[-1][1] for stages in _fit_in_stages(samples, weights, [max_iter], reg_param)]
+
+
+def _fit_in_stages(samples: DataFrame, weights: Sequence[float], iterations: Sequence[int],
+                   reg_param: float) -> list[list[tuple[list[float], LogisticRegressionModel]]]:
+    """Per weight: the objective so far and the model after each of these numbers of iterations, or once converged."""
+    samples = samples.where(F.col("split") == "train")
+    train = training_frame(samples)
+    if "means" in samples.columns:  # making fields where they are needed takes less time than bringing them there
+        rows = samples.where(F.col("label").isNotNull() & F.col("means").isNotNull()).select("means", is_up("label").cast("double").alias("y"))
+        paths = logistic.fit(rows, weights, max(iterations), reg_param, "means", planes_of_means)
+    else:
+        paths = logistic.fit(train, weights, max(iterations), reg_param)
+    if paths is None:  # MLlib defines what a model of one class is
+        lr = LogisticRegression(featuresCol="vec", labelCol="y", weightCol="weight", regParam=reg_param)
+        model = lr.fit(train)
+        objective = list(model.summary.objectiveHistory) if model.hasSummary else []
+        return [[(objective, model)] * len(iterations) for _ in weights]
+    return [[_stage(samples.sparkSession, path[:n + 1]) for n in iterations] for path in paths]
+
+
+def _stage(spark: SparkSession, path: Sequence[tuple[float, np.ndarray]]) -> tuple[list[float], LogisticRegressionModel]:
+    """The objective at each step and, from the last point, an MLlib model that can be saved and applied."""
+    objective, point = [float(value) for value, _ in path], path[-1][1]
+    jvm = spark.sparkContext._jvm
+    values = spark.sparkContext._gateway.new_array(jvm.double, len(point) - 1)
+    for i, value in enumerate(point[:-1]):
+        values[i] = float(value)
+    vector = jvm.org.apache.spark.ml.linalg.DenseVector(values)
+    model = LogisticRegressionModel(jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        f"LogisticRegression_{uuid.uuid4().hex[:12]}", vector, float(point[-1])))
+    model.objective_history = objective
+    return objective, model.setFeaturesCol("vec")
 
 
 def score(model, samples: DataFrame, threshold: float = 0.5,
@@ -48,8 +87,8 @@ def score(model, samples: DataFrame, threshold: float = 0.5,
 
 
 def training_history(model: LogisticRegressionModel, spark) -> DataFrame:
-    """Objective value per solver iteration, as a table."""
-    history = list(model.summary.objectiveHistory) if model.hasSummary else []
+    """Objective value per solver iteration of a model just fitted, as a table."""
+    history = getattr(model, "objective_history", None) or (list(model.summary.objectiveHistory) if model.hasSummary else [])
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history)],
                                  "iteration int, objective double")
 
@@ -60,16 +99,14 @@ def fit_with_history(samples: DataFrame, weight: float = 4.0, epochs: int = 4,
     """Fit in ``epochs`` stages and record train and validation accuracy after each.
 
     Stage ``e`` is the solver's state after ``e * iters_per_epoch`` iterations
-    (the solver is deterministic, so a fit with that budget reaches exactly
-    that state; it stops earlier once converged). Returns the last model and
+    (it stops earlier once converged). Returns the last model and
     a table ``epoch, iterations, objective, train_acc_pct, val_acc_pct``;
     each accuracy is one global aggregate over the scored rows.
     """
     model = None
     history = None
-    for epoch in range(1, epochs + 1):
-        model = fit_classifier(samples, weight, max_iter=epoch * iters_per_epoch, reg_param=reg_param)
-        objective = list(model.summary.objectiveHistory) if model.hasSummary else []
+    budgets = [epoch * iters_per_epoch for epoch in range(1, epochs + 1)]
+    for epoch, (objective, model) in enumerate(_fit_in_stages(samples, [weight], budgets, reg_param)[0], 1):
         scored = score(model, samples.where(F.col("split").isin("train", "val")), threshold)
         correct = (F.col("prediction") == is_up("label")).cast("double")
         row = scored.where(F.col("label").isNotNull()).agg(

@@ -24,18 +24,17 @@ def samples_for_training(spark: SparkSession, data_dir: str, dataset: str = "ang
                          size: int = 16, n: int = 7500, seed: int = 42) -> DataFrame:
     """Samples with fixed-length ``features``, from angular fields or sequences.
 
-    The result is stored: fitting reads it many times and scoring once
-    more, and the encodings behind it are costly to recompute.
+    What the result is made of is stored: fitting reads it many times and
+    scoring once more, and the encodings behind it are costly to recompute.
     """
     if dataset == "angular":
         # Splits on the light windows; features are the first two planes of
         # the fields averaged over ``size`` x ``size`` equal areas.
         t = stored_trades(spark, data_dir)
-        assigned = E.angular_splits(None, seed, W.label_time_windows(t, with_ticks=False))
+        assigned = E.angular_splits(None, seed, W.label_time_windows(t, with_ticks=False), ["symbol"])
         # The split is joined to the ticks, which are far smaller than the fields.
-        windows = E.encodable_windows(t).drop("label").join(assigned.select(*E.KEYS, "split", "label"), E.KEYS)
-        fields = E.averaged_angular_fields(windows, size, ["sample_id", "source", "split", "label"])
-        samples = fields.select("sample_id", "source", "split", "label", F.slice("data", 1, 2 * size * size).alias("features"))
+        windows = E.encodable_windows(t, labelled=assigned.withColumnRenamed("n", "n_ticks"))
+        return E.averaged_angular_features(windows, size, ["sample_id", "source", "split", "label"])
     elif dataset == "sequence":
         from tickframe.plans.sequences import sequence_dataset
         samples = sequence_dataset(spark, data_dir, n, seed) \
