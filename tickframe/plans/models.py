@@ -83,8 +83,7 @@ def tune_class_weight(spark: SparkSession, data_dir: str, weights=(3.0, 4.0, 8.0
     samples = samples_for_training(spark, data_dir, dataset)
     val = samples.where(F.col("split") == "val")
     results = None
-    for w in weights:
-        model = M.fit_classifier(samples, w)
+    for w, model in zip(weights, M.fit_classifiers(samples, weights)):
         scored = M.score(model, val).withColumn("y", is_up("label")).withColumn("g", F.lit(float(w)))
         auc = Mx.auc_table(Mx.score_cells(scored.withColumn("pred", F.col("prediction"))
                                           .withColumn("loss", F.lit(0.0)), ["g"]), ["g"])
